@@ -25,12 +25,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkmeans.functions.arrays import to_matrix
+from inkmeans.functions.arrays import from_matrix, to_matrix
 from inkmeans.functions.linalg import exact_sq_dist, nearest, one_hot, silhouette_rows, sq_norms
 
-# Pseudo-positions of the scalar partial sums that travel with the vector sums.
-_N, _COST, _NORMS, _CHANGED = -1, -2, -3, -4
-_PARTIAL_SCHEMA = "k int, cluster int, pos int, value double"
+_PARTIAL_SCHEMA = (
+    "k int, cluster int, n double, cost double, norm_sum double, changed double, sums array<double>"
+)
+# Partial sums below this many values are added on the driver instead of in a shuffle.
+DRIVER_REDUCE_LIMIT = 4_000_000
 
 
 @dataclass
@@ -98,42 +100,62 @@ def _partials_fn(features: str, dim: int, centres_by_k: dict, previous_by_k: dic
                 a[4] += int(len(x) if p is None else (nearest(x, p, norms) != assign).sum())
         if not seen:
             return
-        ks, cl, pos, val = [], [], [], []
-        for k, c in zip(keys, blocks):
-            n, cost, sums, nsum, changed = acc[k]
-            kc = len(c)
-            for j in range(kc):
-                ks.append(np.full(dim + 4, k, dtype=np.int32))
-                cl.append(np.full(dim + 4, j, dtype=np.int32))
-                pos.append(np.concatenate([np.arange(dim, dtype=np.int32),
-                                           np.array([_N, _COST, _NORMS, _CHANGED], dtype=np.int32)]))
-                val.append(np.concatenate([sums[j], [n[j], cost[j], nsum[j], changed if j == 0 else 0]]))
+        rows = [(k, j, acc[k]) for k, c in zip(keys, blocks) for j in range(len(c))]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(ks)), pa.array(np.concatenate(cl)),
-             pa.array(np.concatenate(pos)), pa.array(np.concatenate(val))],
-            names=["k", "cluster", "pos", "value"],
+            [pa.array([k for k, _, _ in rows], pa.int32()), pa.array([j for _, j, _ in rows], pa.int32()),
+             pa.array([float(a[0][j]) for _, j, a in rows]), pa.array([float(a[1][j]) for _, j, a in rows]),
+             pa.array([float(a[3][j]) for _, j, a in rows]),
+             pa.array([float(a[4]) if j == 0 else 0.0 for _, j, a in rows]),
+             from_matrix(np.vstack([a[2][j] for _, j, a in rows]))],
+            names=["k", "cluster", "n", "cost", "norm_sum", "changed", "sums"],
         )
 
     return run
 
 
 def _collect_stats(partials: DataFrame, sizes: dict[int, int], dim: int) -> dict[int, ClusterStats]:
-    """Reduce partial sums in Spark, then bring the sum(k) x (dim + 4) totals to the driver."""
-    rows = partials.groupBy("k", "cluster", "pos").agg(F.sum("value").alias("value")).collect()
+    """Total the per-partition partial sums into one ClusterStats per k.
+
+    When partitions x sum(k) x dim is below DRIVER_REDUCE_LIMIT values the wide
+    partial rows are brought to the driver and added there, which saves a
+    shuffle stage per round on small inputs. Beyond it Spark reduces them with
+    a hash aggregate on (k, cluster, pos), so the driver only ever receives
+    sum(k) x (dim + 4) totals however many partitions the input has.
+    """
     out = {k: ClusterStats(np.zeros(kc), np.zeros(kc), np.zeros((kc, dim)), np.zeros(kc)) for k, kc in sizes.items()}
-    for r in rows:
-        s = out[r["k"]]
-        p = r["pos"]
-        if p >= 0:
-            s.sums[r["cluster"], p] = r["value"]
-        elif p == _N:
-            s.counts[r["cluster"]] = r["value"]
-        elif p == _COST:
-            s.costs[r["cluster"]] = r["value"]
-        elif p == _NORMS:
-            s.norm_sums[r["cluster"]] = r["value"]
+    n_parts = partials.rdd.getNumPartitions()
+    if n_parts * sum(sizes.values()) * (dim + 4) <= DRIVER_REDUCE_LIMIT:
+        table = partials.toArrow()
+        ks = table.column("k").to_numpy()
+        cl = table.column("cluster").to_numpy()
+        sums = to_matrix(table.column("sums"), dim) if table.num_rows else np.zeros((0, dim))
+        scal = {name: table.column(name).to_numpy() for name in ("n", "cost", "norm_sum", "changed")}
+        for i in range(table.num_rows):
+            s, j = out[int(ks[i])], int(cl[i])
+            s.sums[j] += sums[i]
+            s.counts[j] += scal["n"][i]
+            s.costs[j] += scal["cost"][i]
+            s.norm_sums[j] += scal["norm_sum"][i]
+            s.changed += int(scal["changed"][i])
+        return out
+    long = partials.select(
+        "k", "cluster",
+        F.posexplode(F.concat("sums", F.array("n", "cost", "norm_sum", "changed"))).alias("pos", "value"),
+    )
+    totals = long.groupBy("k", "cluster", "pos").agg(F.sum("value").alias("value")).toArrow()
+    ks, cl, pos, val = (totals.column(c).to_numpy() for c in ("k", "cluster", "pos", "value"))
+    for i in range(totals.num_rows):
+        s, j, p = out[int(ks[i])], int(cl[i]), int(pos[i])
+        if p < dim:
+            s.sums[j, p] = val[i]
+        elif p == dim:
+            s.counts[j] = val[i]
+        elif p == dim + 1:
+            s.costs[j] = val[i]
+        elif p == dim + 2:
+            s.norm_sums[j] = val[i]
         else:
-            s.changed += int(r["value"])
+            s.changed += int(val[i])
     return out
 
 

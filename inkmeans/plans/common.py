@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from inkmeans import DIM
 from inkmeans.operators.curate import curate_images
 from inkmeans.operators.kmeans import Fit, assign_rows, fit_first_k
-from inkmeans.sources.tables import read_both_splits
+from inkmeans.sources.tables import SPLIT_TABLES, read_both_splits, table_path
 
 # The two class subsets studied side by side: set a and set b.
 SET_A = (0, 1)
@@ -59,22 +60,58 @@ class SubsetFit:
         self.points.unpersist()
 
 
+# Fitted models (centres and final-assignment stats, at most sum(k) x dim numbers each)
+# keyed by the fingerprint of the input files and the fit parameters, so the many
+# reports built on one fit reuse it instead of refitting. Bounded in size.
+_FIT_MEMO: dict[tuple, dict[int, Fit]] = {}
+_FIT_MEMO_SIZE = 32
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
+    """(path, modification time, length) of every file under ``paths``, via the Hadoop FS."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        for st in fs.listStatus(hp):
+            out.append((st.getPath().toString(), st.getModificationTime(), st.getLen()))
+    return (spark.sparkContext.applicationId, tuple(sorted(out)))
+
+
 def fit_subset(points: DataFrame, ks: list[int], max_rounds: int = MAX_ROUNDS, order_cols=("image_id",),
-               stop_early: bool = True) -> SubsetFit:
+               stop_early: bool = True, memo_key: tuple | None = None) -> SubsetFit:
     """Persist ``points`` and fit first-k K-means for every k in ``ks`` not above its row count.
 
     Only the order columns and the features reach the fit, so labels never
-    influence the centres or the choice of k.
+    influence the centres or the choice of k. With ``memo_key`` (which must
+    identify the input data) an earlier identical fit is reused.
     """
     data = points.persist(StorageLevel.MEMORY_AND_DISK)
+    key = None if memo_key is None else (memo_key, tuple(ks), max_rounds, tuple(order_cols), stop_early)
+    if key is not None and key in _FIT_MEMO:
+        return SubsetFit(data, copy.deepcopy(_FIT_MEMO[key]))
     fits = fit_first_k(data, ks, list(order_cols), DIM, max_rounds, stop_early=stop_early, persist=False)
+    if key is not None:
+        if len(_FIT_MEMO) >= _FIT_MEMO_SIZE:
+            _FIT_MEMO.pop(next(iter(_FIT_MEMO)))
+        _FIT_MEMO[key] = copy.deepcopy(fits)
     return SubsetFit(data, fits)
 
 
+def train_subset_fit(spark: SparkSession, tables_dir: str, labels, ks: list[int], max_rounds: int = MAX_ROUNDS,
+                     keep_columns: list[str] | None = None) -> SubsetFit:
+    """First-k fits of the curated train images of ``labels`` for every k in ``ks``."""
+    points = train_subset(spark, tables_dir, labels, keep_columns)
+    key = (input_fingerprint(spark, [table_path(tables_dir, t) for t in SPLIT_TABLES.values()]),
+           "train", tuple(sorted({int(x) for x in labels})))
+    return fit_subset(points, ks, max_rounds, memo_key=key)
+
+
 def reference_fit(spark: SparkSession, tables_dir: str, keep_columns: list[str] | None = None) -> SubsetFit:
     """First-k fit of set b with k = 4, up to 20 rounds: the fit most reports interpret."""
-    points = train_subset(spark, tables_dir, SET_B, keep_columns)
-    fitted = fit_subset(points, [REFERENCE_K])
+    fitted = train_subset_fit(spark, tables_dir, SET_B, [REFERENCE_K], keep_columns=keep_columns)
     if REFERENCE_K not in fitted.fits:
         fitted.release()
         raise ValueError(f"set b needs at least {REFERENCE_K} rows")

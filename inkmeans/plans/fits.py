@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from inkmeans import DIM
 from inkmeans.plans.common import (
-    K_RANGE, LABEL_SETS, MAX_ROUNDS, SET_A, SET_B, SubsetFit, best_k, centres_frame, fit_subset,
-    reference_fit, train_subset,
+    K_RANGE, LABEL_SETS, SET_A, SET_B, SubsetFit, best_k, centres_frame, reference_fit, train_subset_fit,
 )
 
 
@@ -42,7 +41,7 @@ def fit_kmeans_first_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sweep_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-k fits of set a for k = 2..10, each scored by cost and silhouette."""
-    fitted = fit_subset(train_subset(spark, tables_dir, SET_A), K_RANGE)
+    fitted = train_subset_fit(spark, tables_dir, SET_A, K_RANGE)
     try:
         rows = sweep_table(fitted)
     finally:
@@ -54,7 +53,7 @@ def best_k_per_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For set a and set b: the k in 2..10 with the highest silhouette, and its cost."""
     out = []
     for name in ("a", "b"):
-        fitted = fit_subset(train_subset(spark, tables_dir, LABEL_SETS[name]), K_RANGE)
+        fitted = train_subset_fit(spark, tables_dir, LABEL_SETS[name], K_RANGE)
         try:
             table = sweep_table(fitted)
         finally:
@@ -81,7 +80,7 @@ def cluster_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def elbow_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cost of the first-k fits of set b for k = 2..10 and the relative drop from k - 1."""
-    fitted = fit_subset(train_subset(spark, tables_dir, SET_B), K_RANGE)
+    fitted = train_subset_fit(spark, tables_dir, SET_B, K_RANGE)
     try:
         costs = {k: f.stats.cost for k, f in fitted.fits.items()}
     finally:
