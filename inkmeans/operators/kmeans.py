@@ -178,28 +178,39 @@ def first_k_starts(points: DataFrame, ks: list[int], order_cols: list[str], feat
 
 
 def lloyd(points: DataFrame, starts: dict[int, np.ndarray], dim: int, max_iter: int = 20,
-          features: str = "features", stop_early: bool = True) -> dict[int, Fit]:
+          features: str = "features", stop_early: bool = True, on_finished=None) -> dict[int, Fit]:
     """Lloyd's algorithm from given starts, for several k at once.
 
     Round t assigns every row to its nearest centre of round t-1 (ties to the
     lower cluster number) and moves each centre to the mean of its rows; a
     centre without rows stays. A k stops once its assignment equals the
     previous one (the number of changed rows is counted exactly in the same
-    pass). Returns the final centres and the stats of the final assignment.
+    pass); that pass already assigned every row to the final centres, so its
+    sums are the final stats. k values still running after ``max_iter`` rounds
+    get one more pass for their final assignment. ``on_finished(fits)`` is
+    called with every group of k as soon as they are final.
     """
     current = {k: np.array(c, dtype=np.float64) for k, c in starts.items()}
     previous: dict[int, np.ndarray] = {}
     rounds = {k: 0 for k in current}
+    done: dict[int, Fit] = {}
     running = set(current)
+
+    def finish(batch: dict[int, Fit]) -> None:
+        done.update(batch)
+        if on_finished is not None and batch:
+            on_finished(batch)
+
     for _ in range(max_iter):
         if not running:
             break
         live = {k: current[k] for k in running}
         stats = cluster_stats(points, live, dim, features, {k: previous[k] for k in running if k in previous})
+        settled = {}
         for k in sorted(running):
             s = stats[k]
             if stop_early and k in previous and s.changed == 0:
-                running.discard(k)
+                settled[k] = Fit(k, current[k], rounds[k], s)
                 continue
             rounds[k] += 1
             moved = current[k].copy()
@@ -207,12 +218,17 @@ def lloyd(points: DataFrame, starts: dict[int, np.ndarray], dim: int, max_iter:
             moved[filled] = s.sums[filled] / s.counts[filled][:, None]
             previous[k] = current[k]
             current[k] = moved
-    final = cluster_stats(points, current, dim, features)
-    return {k: Fit(k, current[k], rounds[k], final[k]) for k in current}
+        running -= set(settled)
+        finish(settled)
+    if running:
+        final = cluster_stats(points, {k: current[k] for k in running}, dim, features)
+        finish({k: Fit(k, current[k], rounds[k], final[k]) for k in sorted(running)})
+    return {k: done[k] for k in sorted(done)}
 
 
 def fit_first_k(points: DataFrame, ks: list[int], order_cols: list[str], dim: int, max_iter: int = 20,
-                features: str = "features", stop_early: bool = True, persist: bool = True) -> dict[int, Fit]:
+                features: str = "features", stop_early: bool = True, persist: bool = True,
+                on_finished=None) -> dict[int, Fit]:
     """Reproducible K-means for every k in ``ks``: start from the first k rows, then Lloyd."""
     data = points.select(*order_cols, features)
     if persist:
@@ -221,7 +237,7 @@ def fit_first_k(points: DataFrame, ks: list[int], order_cols: list[str], dim: in
         starts = first_k_starts(data, ks, order_cols, features, dim)
         if not starts:
             return {}
-        return lloyd(data, starts, dim, max_iter, features, stop_early)
+        return lloyd(data, starts, dim, max_iter, features, stop_early, on_finished)
     finally:
         if persist:
             data.unpersist()
@@ -297,8 +313,8 @@ def assign_rows(points: DataFrame, fits: dict[int, Fit], key_cols: list[str], di
     if with_silhouette and any(f.stats is None for f in fits.values()):
         raise ValueError("silhouette needs the stats of the final assignment")
     schema_fields = [points.schema[c] for c in key_cols]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema_fields)
-    schema += ", k int, cluster int, sq_dist double"
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in schema_fields] + ["k int"])
+    schema += ", cluster int, sq_dist double"
     if with_silhouette:
         schema += ", a double, b double, silhouette double"
     fn = _rows_fn(key_cols, features, dim, fits, with_silhouette)
