@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -167,45 +165,37 @@ def _balance(shares: DataFrame, other: DataFrame) -> DataFrame:
     )
 
 
-def _pixel_summary(images: DataFrame, group_cols: list[str], metrics: list[str]) -> DataFrame:
-    """Per group: Spark ML's vector Summarizer over the pixel vectors (one JVM aggregate)."""
-    vec = images.select(*group_cols, array_to_vector("features").alias("vec"))
-    summary = Summarizer.metrics(*metrics).summary(F.col("vec")).alias("s")
-    out = vec.groupBy(*group_cols).agg(summary, F.count("*").alias("n_images"))
-    return out.select(
-        *group_cols, "n_images",
-        *[(vector_to_array(F.col(f"s.{m}")) if m != "count" else F.col(f"s.{m}")).alias(m) for m in metrics],
-    )
+def _pixel_aggregates(images: DataFrame, group_cols: list[str], *aggs) -> DataFrame:
+    """Aggregates of every pixel position per group: one row per (group..., pos).
+
+    Images are exploded into (pos, value) inside each task and partially
+    aggregated there, so the shuffle carries groups x 784 partial rows per
+    task, never pixels. Means are exact sums over counts.
+    """
+    pixels = images.select(*group_cols, F.posexplode("features").alias("pos", "v"))
+    return pixels.groupBy(*group_cols, "pos").agg(*aggs)
 
 
 def feature_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, sample std, min, max and non-zero count of every pixel position over curated train images."""
     train = curated_split(spark, tables_dir, "train")
-    s = _pixel_summary(train, [], ["mean", "variance", "min", "max", "numNonZeros"])
-    exploded = s.select(
-        "n_images",
-        F.posexplode(F.arrays_zip("mean", "variance", "min", "max", "numNonZeros")).alias("pos", "m"),
-    )
-    return exploded.select(
-        F.col("pos").cast("int").alias("pos"),
-        F.col("m.mean").alias("mean"),
-        F.when(F.col("n_images") > 1, F.sqrt(F.col("m.variance"))).alias("std"),
-        F.col("m.min").alias("min_value"),
-        F.col("m.max").alias("max_value"),
-        F.col("m.numNonZeros").cast("long").alias("n_nonzero"),
+    stats = _pixel_aggregates(
+        train, [],
+        F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"), F.min("v").alias("min_value"),
+        F.max("v").alias("max_value"), F.count_if(F.col("v") != 0.0).alias("n_nonzero"),
     )
+    return stats.select(F.col("pos").cast("int").alias("pos"), "mean", "std", "min_value", "max_value", "n_nonzero")
 
 
 def class_mean_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean image of every class as a 28 x 28 grid."""
     train = curated_split(spark, tables_dir, "train").filter(F.col("label").isNotNull())
-    s = _pixel_summary(train, ["label"], ["mean"])
-    return s.select("label", "n_images", F.posexplode("mean").alias("pos", "value")).select(
+    means = _pixel_aggregates(train, ["label"], F.avg("v").alias("value"), F.count("*").alias("n"))
+    return means.select(
         "label",
         (F.col("pos") / GRID_WIDTH).cast("int").alias("grid_row"),
         (F.col("pos") % GRID_WIDTH).cast("int").alias("grid_col"),
-        "value",
-        F.col("n_images").alias("n"),
+        "value", "n",
     )
 
 
@@ -248,21 +238,22 @@ def pixel_intensity_histogram(spark: SparkSession, tables_dir: str, width: float
 
 def split_feature_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and lit share of every pixel position in train versus test."""
-    s = _pixel_summary(curated_images(spark, tables_dir), ["split"], ["mean", "numNonZeros"])
-    wide = s.groupBy().pivot("split", ["train", "test"]).agg(
-        F.first("mean").alias("mean"), F.first("numNonZeros").alias("nz"), F.first("n_images").alias("n")
+    return _split_shift(curated_images(spark, tables_dir))
+
+
+def _split_shift(images: DataFrame) -> DataFrame:
+    pixels = images.select("split", F.posexplode("features").alias("pos", "v"))
+    is_train = F.col("split") == "train"
+    lit = F.when(F.col("v") != 0.0, 1.0).otherwise(0.0)
+    stats = pixels.groupBy("pos").agg(
+        F.avg(F.when(is_train, F.col("v"))).alias("mean_train"),
+        F.avg(F.when(~is_train, F.col("v"))).alias("mean_test"),
+        F.avg(F.when(is_train, lit)).alias("nonzero_train"),
+        F.avg(F.when(~is_train, lit)).alias("nonzero_test"),
     )
-    z = wide.select(
-        "train_n", "test_n",
-        F.posexplode(F.arrays_zip("train_mean", "test_mean", "train_nz", "test_nz")).alias("pos", "m"),
-    )
-    return z.select(
-        F.col("pos").cast("int").alias("pos"),
-        F.col("m.train_mean").alias("mean_train"),
-        F.col("m.test_mean").alias("mean_test"),
-        (F.col("m.test_mean") - F.col("m.train_mean")).alias("diff"),
-        (F.col("m.train_nz") / F.col("train_n")).alias("nonzero_train"),
-        (F.col("m.test_nz") / F.col("test_n")).alias("nonzero_test"),
+    return stats.select(
+        F.col("pos").cast("int").alias("pos"), "mean_train", "mean_test",
+        (F.col("mean_test") - F.col("mean_train")).alias("diff"), "nonzero_train", "nonzero_test",
     )
 
 
@@ -297,3 +288,177 @@ def writer_contribution(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("known", F.lit(False)).alias("known"),
         "writer_group",
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over the delivered tables (registered
+# as views under their names). Tests compare the jobs above with them.
+
+DELIVERED_SQL = """
+delivered AS (
+    SELECT image_id, label, features, writer_id, source_uri, scanned_at, loaded_at, 'train' AS split
+    FROM train_digits
+    UNION ALL
+    SELECT image_id, label, features, writer_id, source_uri, scanned_at, loaded_at, 'test' AS split
+    FROM test_digits
+)"""
+
+KEPT_SQL = DELIVERED_SQL + """,
+kept AS (
+    SELECT * EXCLUDE (rk) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY split, image_id
+            ORDER BY loaded_at DESC, (label IS NULL) ASC, label DESC NULLS LAST, source_uri ASC) AS rk
+        FROM delivered)
+    WHERE rk = 1
+),
+checked AS (
+    SELECT *, CASE
+        WHEN features IS NULL THEN 'null_features'
+        WHEN features.size IS NULL OR features.size <> 784 THEN 'bad_size'
+        WHEN features.indices IS NULL OR struct_extract(features, 'values') IS NULL
+            OR len(features.indices) <> len(struct_extract(features, 'values'))
+            OR len(list_filter(features.indices, lambda i: i IS NULL OR i < 0 OR i > 783)) > 0 THEN 'bad_index'
+        WHEN len(list_distinct(features.indices)) <> len(features.indices) THEN 'repeated_index'
+        WHEN len(list_filter(struct_extract(features, 'values'),
+            lambda v: v IS NULL OR isnan(v) OR isinf(v) OR v < 0 OR v > 255)) > 0 THEN 'bad_value'
+    END AS reason
+    FROM kept
+)"""
+
+CURATED_SQL = "WITH " + KEPT_SQL + """,
+curated AS (
+    SELECT image_id, split,
+        CASE WHEN label IN (0, 1, 2, 3, 4, 5, 6, 7, 8, 9) THEN CAST(label AS INTEGER) END AS label,
+        list_transform(range(784), lambda p: coalesce(
+            struct_extract(features, 'values')[list_position(features.indices, p)], 0.0)) AS features,
+        writer_id, scanned_at
+    FROM checked WHERE reason IS NULL
+)"""
+
+INGEST_DIGIT_TABLES_SQL = CURATED_SQL + """
+SELECT image_id, split, label, features, writer_id, scanned_at FROM curated"""
+
+FILTER_LABELS_01_SQL = CURATED_SQL + """
+SELECT image_id, label FROM curated WHERE split = 'train' AND label IN (0, 1)"""
+
+FILTER_LABELS_0871_SQL = CURATED_SQL + """
+SELECT image_id, label FROM curated WHERE split = 'train' AND label IN (0, 1, 7, 8)"""
+
+SELECT_FEATURES_SQL = CURATED_SQL + """
+SELECT image_id, features FROM curated WHERE split = 'train' AND label IN (0, 1)"""
+
+CLASS_COUNTS_SQL = CURATED_SQL + """
+SELECT label, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM curated GROUP BY label"""
+
+CLASS_BALANCE_BY_SPLIT_SQL = CURATED_SQL + """,
+shares AS (
+    SELECT split, label, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+    FROM curated GROUP BY split, label
+)
+SELECT s.split, s.label, s.n, s.share, coalesce(o.share, 0.0) AS share_other
+FROM shares s LEFT JOIN shares o ON o.split <> s.split AND o.label IS NOT DISTINCT FROM s.label"""
+
+INK_BY_LABEL_SQL = CURATED_SQL + """
+SELECT split, label, count(*) AS n,
+    avg(list_sum(features) / 255.0) AS mean_ink,
+    avg(len(list_filter(features, lambda v: v <> 0))) AS mean_nonzero,
+    count(*) FILTER (WHERE len(list_filter(features, lambda v: v <> 0)) = 0) AS blank
+FROM curated GROUP BY split, label"""
+
+PREVIEW_DIGITS_SQL = CURATED_SQL + """
+SELECT image_id, label,
+    CAST(len(list_filter(features, lambda v: v <> 0)) AS INTEGER) AS n_nonzero,
+    list_sum(features) AS ink,
+    list_filter(features, lambda v: v <> 0)[1] AS first_value
+FROM curated WHERE split = 'train' ORDER BY image_id LIMIT 10"""
+
+PROFILE_DIGITS_SQL = "WITH " + DELIVERED_SQL + """,
+checked AS (
+    SELECT *, CASE
+        WHEN features IS NULL OR features.size IS NULL OR features.size <> 784
+            OR features.indices IS NULL OR struct_extract(features, 'values') IS NULL
+            OR len(features.indices) <> len(struct_extract(features, 'values'))
+            OR len(list_filter(features.indices, lambda i: i IS NULL OR i < 0 OR i > 783)) > 0
+            OR len(list_distinct(features.indices)) <> len(features.indices)
+            OR len(list_filter(struct_extract(features, 'values'),
+                lambda v: v IS NULL OR isnan(v) OR isinf(v) OR v < 0 OR v > 255)) > 0 THEN 1 ELSE 0 END AS invalid,
+        list_filter(struct_extract(features, 'values'), lambda v: NOT isnan(v) AND NOT isinf(v)) AS finite
+    FROM delivered
+)
+SELECT split, count(*) AS n_rows, count(DISTINCT image_id) AS n_ids,
+    count(DISTINCT CASE WHEN label IN (0, 1, 2, 3, 4, 5, 6, 7, 8, 9) THEN label END) AS n_classes,
+    count(*) FILTER (WHERE label IS NULL) AS n_null_label,
+    CAST(sum(invalid) AS BIGINT) AS n_invalid,
+    min(features.size) AS min_size, max(features.size) AS max_size,
+    min(list_min(finite)) AS min_value, max(list_max(finite)) AS max_value,
+    avg(CASE WHEN features IS NOT NULL THEN
+        coalesce(len(list_filter(struct_extract(features, 'values'), lambda v: v <> 0)), 0) END) AS mean_nonzero
+FROM checked GROUP BY split"""
+
+INVALID_VECTOR_REPORT_SQL = "WITH " + KEPT_SQL + """
+SELECT split, reason, count(*) AS n, count(*) / any_value(total) AS share
+FROM (SELECT *, count(*) OVER (PARTITION BY split) AS total FROM checked)
+WHERE reason IS NOT NULL GROUP BY split, reason"""
+
+LABEL_QUALITY_REPORT_SQL = "WITH " + KEPT_SQL + """,
+per_image AS (
+    SELECT split, image_id, count(*) AS n_rows, count(DISTINCT label) AS n_labels FROM delivered
+    GROUP BY split, image_id
+),
+images AS (
+    SELECT p.split, count(*) AS n_images,
+        count(*) FILTER (WHERE k.label IS NULL) AS n_null_label,
+        count(*) FILTER (WHERE k.label IS NOT NULL AND k.label NOT IN (0, 1, 2, 3, 4, 5, 6, 7, 8, 9)) AS n_bad_label,
+        count(*) FILTER (WHERE p.n_labels >= 2) AS n_relabelled,
+        count(*) FILTER (WHERE p.n_rows > 1) AS n_redelivered
+    FROM per_image p JOIN kept k USING (split, image_id) GROUP BY p.split
+),
+copies AS (
+    SELECT split, CAST(sum(c - 1) AS BIGINT) AS n_exact_copies FROM (
+        SELECT split, count(*) AS c FROM delivered
+        GROUP BY split, image_id, label, features, writer_id, source_uri, scanned_at, loaded_at)
+    GROUP BY split
+)
+SELECT i.split, n_images, n_null_label, n_bad_label, n_relabelled, n_redelivered, n_exact_copies
+FROM images i JOIN copies USING (split)"""
+
+_PIXELS_SQL = """,
+pixels AS (
+    SELECT split, label, unnest(range(784)) AS pos, unnest(features) AS v FROM curated
+)"""
+
+FEATURE_STATS_SQL = CURATED_SQL + _PIXELS_SQL + """
+SELECT CAST(pos AS INTEGER) AS pos, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min_value,
+    max(v) AS max_value, count(*) FILTER (WHERE v <> 0) AS n_nonzero
+FROM pixels WHERE split = 'train' GROUP BY pos"""
+
+CLASS_MEAN_GRID_SQL = CURATED_SQL + _PIXELS_SQL + """
+SELECT label, CAST(pos // 28 AS INTEGER) AS grid_row, CAST(pos % 28 AS INTEGER) AS grid_col, avg(v) AS value,
+    count(*) AS n
+FROM pixels WHERE split = 'train' AND label IS NOT NULL GROUP BY label, pos"""
+
+SPLIT_FEATURE_SHIFT_SQL = CURATED_SQL + _PIXELS_SQL + """
+SELECT CAST(pos AS INTEGER) AS pos,
+    avg(v) FILTER (WHERE split = 'train') AS mean_train,
+    avg(v) FILTER (WHERE split = 'test') AS mean_test,
+    avg(v) FILTER (WHERE split = 'test') - avg(v) FILTER (WHERE split = 'train') AS diff,
+    avg(CASE WHEN v <> 0 THEN 1.0 ELSE 0.0 END) FILTER (WHERE split = 'train') AS nonzero_train,
+    avg(CASE WHEN v <> 0 THEN 1.0 ELSE 0.0 END) FILTER (WHERE split = 'test') AS nonzero_test
+FROM pixels GROUP BY pos"""
+
+PIXEL_INTENSITY_HISTOGRAM_SQL = CURATED_SQL + _PIXELS_SQL + """
+SELECT label, CAST(least(floor(v / 32), 7) AS INTEGER) AS bucket, count(*) AS n_pixels,
+    count(*) / (784.0 * any_value(n_images)) AS share
+FROM (SELECT *, count(*) OVER (PARTITION BY label) / 784 AS n_images FROM pixels WHERE split = 'train')
+GROUP BY label, bucket"""
+
+WRITER_CONTRIBUTION_SQL = CURATED_SQL + """
+SELECT c.writer_id,
+    count(*) FILTER (WHERE split = 'train') AS n_train,
+    count(*) FILTER (WHERE split = 'test') AS n_test,
+    count(*) / sum(count(*)) OVER () AS share,
+    any_value(w.writer_id) IS NOT NULL AS known,
+    any_value(lower(trim(w.writer_group))) AS writer_group
+FROM curated c LEFT JOIN writers w ON w.writer_id = c.writer_id
+GROUP BY c.writer_id"""

@@ -65,3 +65,52 @@ def cluster_libsvm_lines_01(spark: SparkSession, tables_dir: str, out_dir: str |
     )
     scores_df.write.mode("overwrite").parquet(f"{target}/scores")
     return spark.read.parquet(f"{target}/scores")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over the digit_lines table; the tests
+# compare the jobs above with them.
+
+_DECIMAL_RE = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)"
+
+CLASSIFIED_LINES_SQL = """
+WITH l AS (
+    SELECT file_name, line_no, line, regexp_replace(line, '^[ \\t\\r]+|[ \\t\\r]+$', '', 'g') AS text
+    FROM digit_lines
+),
+t AS (
+    SELECT *, regexp_split_to_array(text, '[ \\t]+') AS tokens FROM l
+),
+p AS (
+    SELECT *, tokens[1] AS label_tok, tokens[2:] AS pairs,
+        list_transform(tokens[2:], lambda t: TRY_CAST(split_part(t, ':', 1) AS INTEGER)) AS idx,
+        list_transform(tokens[2:], lambda t: TRY_CAST(split_part(t, ':', 2) AS DOUBLE)) AS val
+    FROM t
+),
+classified AS (
+    SELECT *, CASE
+        WHEN text = '' OR starts_with(text, '#') THEN 'skipped'
+        WHEN regexp_full_match(label_tok, '""" + _DECIMAL_RE + """')
+            AND TRY_CAST(label_tok AS DOUBLE) IN (0, 1, 2, 3, 4, 5, 6, 7, 8, 9)
+            AND len(list_filter(pairs, lambda x: NOT regexp_full_match(x, '[0-9]+:""" + _DECIMAL_RE + """'))) = 0
+            AND len(list_filter(idx, lambda i: i IS NULL OR i < 1 OR i > 784)) = 0
+            AND len(list_filter(val, lambda v: v IS NULL OR v < 0 OR v > 255)) = 0
+            AND len(list_distinct(idx)) = len(idx) THEN 'parsed'
+        ELSE 'quarantined' END AS status
+    FROM p
+)"""
+
+PARSE_DIGIT_LINES_SQL = CLASSIFIED_LINES_SQL + """
+SELECT file_name, line_no, CAST(TRY_CAST(label_tok AS DOUBLE) AS INTEGER) AS label,
+    list_transform(range(1, 785), lambda i: coalesce(val[list_position(idx, i)], 0.0)) AS features
+FROM classified WHERE status = 'parsed'"""
+
+DIGIT_LINES_REPORT_SQL = CLASSIFIED_LINES_SQL + """
+SELECT file_name, count(*) AS n_lines,
+    count(*) FILTER (WHERE status = 'skipped') AS n_skipped,
+    count(*) FILTER (WHERE status = 'parsed') AS n_parsed,
+    count(*) FILTER (WHERE status = 'quarantined') AS n_quarantined,
+    count(*) FILTER (WHERE status = 'parsed') - count(DISTINCT text) FILTER (WHERE status = 'parsed') AS n_repeated,
+    count(DISTINCT CAST(TRY_CAST(label_tok AS DOUBLE) AS INTEGER)) FILTER (WHERE status = 'parsed') = 10
+        AS label_counts_ok
+FROM classified GROUP BY file_name"""
