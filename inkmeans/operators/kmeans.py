@@ -247,22 +247,39 @@ def fit_mllib(points: DataFrame, k: int, dim: int, seed: int = 42, max_iter: int
               features: str = "features", polish_rounds: int = 50) -> Fit:
     """K-means with Spark ML's k-means|| start, finished to a Lloyd fixed point.
 
-    MLlib may stop on its tolerance before the assignment settles; a few more
+    Spark ML may stop on its tolerance before the assignment settles; more
     Lloyd rounds from its centres make every row sit at its nearest centre and
     every centre the mean of its rows.
     """
+    return fit_mllib_many(points, {k: (k, seed)}, dim, features, max_iter, polish_rounds)[k]
+
+
+def fit_mllib_many(points: DataFrame, specs: dict, dim: int, features: str = "features", mllib_rounds: int = 20,
+                   polish_rounds: int = 50) -> dict:
+    """Several Spark ML K-means fits at once: ``specs`` maps a fit name to (k, seed).
+
+    Each fit gets its k-means|| start and first rounds from Spark ML; then all
+    fits advance together through shared Lloyd rounds (one Spark job per round
+    for all of them) until no row moves in any of them.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     data = points.select(features).persist(StorageLevel.MEMORY_AND_DISK)
+    vec = data.select(array_to_vector(features).alias("vec")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        vec = data.select(array_to_vector(features).alias("vec"))
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="vec").fit(vec)
-        centres = np.array([np.asarray(c) for c in model.clusterCenters()], dtype=np.float64)
-        fit = lloyd(data, {k: centres}, dim, polish_rounds, features)[k]
-        fit.meta["mllib_rounds"] = model.summary.numIter
-        return fit
+        starts = {}
+        rounds = {}
+        for name, (k, seed) in specs.items():
+            model = KMeans(k=k, seed=seed, maxIter=mllib_rounds, featuresCol="vec").fit(vec)
+            starts[name] = np.array([np.asarray(c) for c in model.clusterCenters()], dtype=np.float64)
+            rounds[name] = model.summary.numIter
+        fits = lloyd(data, starts, dim, polish_rounds, features)
+        for name, fit in fits.items():
+            fit.meta["mllib_rounds"] = rounds[name]
+        return fits
     finally:
+        vec.unpersist()
         data.unpersist()
 
 
