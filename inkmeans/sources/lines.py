@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmeans import DIM
-from inkmeans.operators.curate import densify_valid
+from inkmeans.functions.arrays import scatter_dense
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL = r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)"
-PAIR = rf"^[0-9]+:{DECIMAL}$"
+DECIMAL = r"[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)"
+# A whole stripped line: a label token, then INDEX:VALUE tokens, separated by runs of spaces or tabs.
+LINE = rf"^{DECIMAL}(?:[ \t]+[0-9]+:{DECIMAL})*$"
 
 
 def stripped(line: Column) -> Column:
@@ -24,39 +25,77 @@ def stripped(line: Column) -> Column:
 
 
 def classify_lines(lines: DataFrame, dim: int = DIM) -> DataFrame:
-    """Adds ``text`` (stripped), ``status`` (skipped, parsed or quarantined), ``label``, ``indices``, ``values``."""
+    """Adds ``text`` (stripped), ``status`` (skipped, parsed or quarantined), ``label``, ``indices``, ``values``.
+
+    The token grammar is checked by one anchored regular expression per line,
+    and indices and values are pulled out with ``regexp_extract_all`` and
+    array casts, so classification needs no per-token lambda. The extracted
+    arrays are projected as columns before the checks that read them several
+    times, so each is computed once per line. ``label``, ``indices`` (0-based)
+    and ``values`` are meaningful only where ``status`` is 'parsed'.
+    """
     text = F.col("text")
-    tokens = F.split(text, r"[ \t]+")
-    pairs = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    label_tok = F.element_at(tokens, 1)
-    label_val = label_tok.try_cast("double")
-    label_ok = label_tok.rlike(f"^{DECIMAL}$") & label_val.isin([float(d) for d in range(10)])
-    idx = F.transform(pairs, lambda t: F.substring_index(t, ":", 1).try_cast("int"))
-    val = F.transform(pairs, lambda t: F.substring_index(t, ":", -1).try_cast("double"))
-    pairs_ok = F.forall(pairs, lambda t: t.rlike(PAIR))
-    range_ok = F.forall(idx, lambda i: i.isNotNull() & (i >= 1) & (i <= dim)) & F.forall(
-        val, lambda v: v.isNotNull() & (v >= 0.0) & (v <= 255.0)
+    extracted = lines.withColumn("text", stripped(F.col("line"))).select(
+        "*",
+        F.regexp_extract(text, r"^([^ \t]+)", 1).try_cast("double").alias("_label"),
+        F.regexp_extract_all(text, F.lit(r"[ \t]([0-9]+):"), 1).try_cast("array<bigint>").alias("_idx"),
+        F.regexp_extract_all(text, F.lit(rf"[0-9]:({DECIMAL})"), 1).try_cast("array<double>").alias("_val"),
+    )
+    idx, val = F.col("_idx"), F.col("_val")
+    n = F.size(idx)
+    in_range = (n == 0) | (
+        (F.size(F.array_compact(idx)) == n) & (F.array_min(idx) >= 1) & (F.array_max(idx) <= dim)
+        & (F.size(F.array_compact(val)) == n) & (F.array_min(val) >= 0.0) & (F.array_max(val) <= 255.0)
+    )
+    parsed = (
+        text.rlike(LINE)
+        & F.col("_label").isin([float(d) for d in range(10)])
+        & (F.size(val) == n)
+        & in_range
+        & (F.size(F.array_distinct(idx)) == n)
     )
-    distinct_ok = F.size(F.array_distinct(idx)) == F.size(idx)
     skipped = (text == "") | text.startswith("#")
-    parsed = label_ok & pairs_ok & range_ok & distinct_ok
-    return (
-        lines.withColumn("text", stripped(F.col("line")))
-        .withColumn(
-            "status",
-            F.when(skipped, F.lit("skipped")).when(parsed, F.lit("parsed")).otherwise(F.lit("quarantined")),
-        )
-        .withColumn("label", F.when(F.col("status") == "parsed", label_val.cast("int")))
-        .withColumn("indices", F.when(F.col("status") == "parsed", F.transform(idx, lambda i: i - 1)))
-        .withColumn("values", F.when(F.col("status") == "parsed", val))
+    return extracted.select(
+        *lines.columns, "text",
+        F.when(skipped, F.lit("skipped")).when(parsed, F.lit("parsed")).otherwise(F.lit("quarantined")).alias("status"),
+        F.col("_label").cast("int").alias("label"),
+        F.transform(idx, lambda i: (i - 1).cast("int")).alias("indices"),
+        val.alias("values"),
     )
 
 
+def _densify_parsed(dim: int):
+    """Batch function: dense features for rows whose status is 'parsed', null for the others."""
+
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        for batch in batches:
+            ok = pc.fill_null(pc.equal(batch.column("status"), "parsed"), False).to_numpy(zero_copy_only=False)
+            good = batch.filter(pa.array(ok))
+            dense = scatter_dense(good.column("indices"), good.column("values"), dim)
+            offsets = np.concatenate([[0], np.cumsum(ok.astype(np.int64) * dim)]).astype(np.int32)
+            features = pa.ListArray.from_arrays(pa.array(offsets), pa.array(dense.ravel()), mask=pa.array(~ok))
+            keep = [batch.column(c) for c in ("file_name", "line_no", "line", "status", "label")]
+            yield pa.RecordBatch.from_arrays(
+                keep + [features], names=["file_name", "line_no", "line", "status", "label", "features"]
+            )
+
+    return run
+
+
 def parse_lines(lines: DataFrame, dim: int = DIM) -> tuple[DataFrame, DataFrame]:
-    """(parsed, quarantine): parsed rows as file_name, line_no, label, features; bad lines as delivered."""
-    classified = classify_lines(lines, dim)
-    quarantine = classified.filter(F.col("status") == "quarantined").select("file_name", "line_no", "line")
-    good = classified.filter(F.col("status") == "parsed").select(
-        "file_name", "line_no", "label", F.struct("indices", "values").alias("features")
-    )
-    return densify_valid(good).select("file_name", "line_no", "label", "features"), quarantine
+    """(parsed, quarantine): parsed rows as file_name, line_no, label, features; bad lines as delivered.
+
+    Classification and densifying run in one pass; the split into parsed and
+    quarantined rows happens after the batch function, so the optimizer cannot
+    push the status test down and re-evaluate the extraction per column.
+    """
+    classified = classify_lines(lines, dim).select("file_name", "line_no", "line", "status", "label", "indices", "values")
+    schema = "file_name string, line_no bigint, line string, status string, label int, features array<double>"
+    dense = classified.mapInArrow(_densify_parsed(dim), schema)
+    parsed = dense.filter(F.col("status") == "parsed").select("file_name", "line_no", "label", "features")
+    quarantine = dense.filter(F.col("status") == "quarantined").select("file_name", "line_no", "line")
+    return parsed, quarantine
