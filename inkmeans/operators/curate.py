@@ -69,13 +69,16 @@ def densify_valid(valid: DataFrame) -> DataFrame:
     return valid.mapInArrow(_densify_batches, out_schema)
 
 
-def curate_images(delivered: DataFrame, keep_columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Curated dense images and quarantined kept rows from delivered rows of both splits.
+def curate_images(delivered: DataFrame, keep_columns: list[str] | None = None,
+                  labels=None) -> tuple[DataFrame, DataFrame]:
+    """Curated dense images and quarantined kept rows from delivered rows.
 
     ``delivered`` has the delivered columns plus ``split``. Returns
     (curated, quarantine). ``curated`` holds CURATED_COLUMNS plus any
     ``keep_columns`` (e.g. source_uri for provenance); ``quarantine`` holds the
-    kept row as delivered with its ``reason``.
+    kept row as delivered with its ``reason``. With ``labels``, only curated
+    images of those classes are produced: the class test runs on the winning
+    delivery's cleaned label, before any vector is densified.
     """
     extra = list(keep_columns or [])
     kept = with_reason(keep_latest(delivered))
@@ -85,5 +88,7 @@ def curate_images(delivered: DataFrame, keep_columns: list[str] | None = None) -
         F.struct(F.col("features.indices").alias("indices"), F.col("features.values").alias("values")).alias("features"),
         "writer_id", "scanned_at", *extra,
     )
+    if labels is not None:
+        valid = valid.filter(F.col("label").isin(sorted({int(x) for x in labels})))
     curated = densify_valid(valid).select(*CURATED_COLUMNS, *extra)
     return curated, quarantine

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from inkmeans import DIM
 from inkmeans.operators.curate import curate_images
 from inkmeans.operators.kmeans import Fit, assign_rows, fit_first_k
-from inkmeans.sources.tables import SPLIT_TABLES, read_both_splits, table_path
+from inkmeans.sources.tables import SPLIT_TABLES, read_both_splits, read_digits, table_path
 
 # The two class subsets studied side by side: set a and set b.
 SET_A = (0, 1)
@@ -33,8 +33,14 @@ def quarantined_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curate_images(read_both_splits(spark, tables_dir))[1]
 
 
-def curated_split(spark: SparkSession, tables_dir: str, split: str, keep_columns: list[str] | None = None) -> DataFrame:
-    return curated_images(spark, tables_dir, keep_columns).filter(F.col("split") == split)
+def curated_split(spark: SparkSession, tables_dir: str, split: str, keep_columns: list[str] | None = None,
+                  labels=None) -> DataFrame:
+    """Curated images of one split (optionally of some classes only).
+
+    Curation runs on that split's table alone: the other table is never
+    scanned, and class selection happens before vectors are densified.
+    """
+    return curate_images(read_digits(spark, tables_dir, split), keep_columns, labels)[0]
 
 
 def class_subset(images: DataFrame, labels) -> DataFrame:
@@ -43,7 +49,7 @@ def class_subset(images: DataFrame, labels) -> DataFrame:
 
 
 def train_subset(spark: SparkSession, tables_dir: str, labels, keep_columns: list[str] | None = None) -> DataFrame:
-    return class_subset(curated_split(spark, tables_dir, "train", keep_columns), labels)
+    return curated_split(spark, tables_dir, "train", keep_columns, labels)
 
 
 @dataclass

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from inkmeans import DIM, GRID_WIDTH
 from inkmeans.functions.vectors import REASONS, clean_label, first_nonzero, sparse_reason, vector_nonzero, vector_sum
 from inkmeans.operators.curate import CURATED_COLUMNS, curate_images, keep_latest
-from inkmeans.plans.common import SET_A, SET_B, class_subset, curated_images, curated_split
+from inkmeans.plans.common import SET_A, SET_B, curated_images, curated_split
 from inkmeans.session import output_dir
 from inkmeans.sources.tables import read_both_splits, read_writers
 
@@ -106,17 +106,17 @@ def profile_rows(delivered: DataFrame) -> DataFrame:
 
 def filter_labels_01(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set a: curated train images of classes 0 and 1."""
-    return class_subset(curated_split(spark, tables_dir, "train"), SET_A).select("image_id", "label")
+    return curated_split(spark, tables_dir, "train", labels=SET_A).select("image_id", "label")
 
 
 def filter_labels_0871(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set b: curated train images of classes 0, 8, 7 and 1, taken from the full table."""
-    return class_subset(curated_split(spark, tables_dir, "train"), SET_B).select("image_id", "label")
+    return curated_split(spark, tables_dir, "train", labels=SET_B).select("image_id", "label")
 
 
 def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model input of set a: image id and pixel vector, with the label removed."""
-    return class_subset(curated_split(spark, tables_dir, "train"), SET_A).select("image_id", "features")
+    return curated_split(spark, tables_dir, "train", labels=SET_A).select("image_id", "features")
 
 
 # ---------------------------------------------------------------- exploration

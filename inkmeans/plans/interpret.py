@@ -15,7 +15,7 @@ from inkmeans import DIM, GRID_WIDTH
 from inkmeans.functions.timeparts import utc_week_start
 from inkmeans.operators.kmeans import assign_rows
 from inkmeans.plans.common import (
-    SET_B, class_subset, curated_split, reference_fit,
+    SET_B, curated_split, reference_fit,
 )
 from inkmeans.sources.tables import read_writers
 
@@ -215,7 +215,7 @@ def holdout_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated test images of classes 0, 1, 7, 8 assigned to the reference fit's centres."""
     fitted = reference_fit(spark, tables_dir)
     fitted.release()
-    test = class_subset(curated_split(spark, tables_dir, "test"), SET_B)
+    test = curated_split(spark, tables_dir, "test", labels=SET_B)
     return assign_rows(test, fitted.fits, ["image_id", "label"], DIM).drop("k")
 
 
