@@ -21,12 +21,12 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkmeans.functions.arrays import from_matrix, to_matrix
 from inkmeans.functions.linalg import exact_sq_dist, nearest, one_hot, silhouette_rows, sq_norms
+from inkmeans.operators.storage import Persisted
 
 _PARTIAL_SCHEMA = (
     "k int, cluster int, n double, cost double, norm_sum double, changed double, sums array<double>"
@@ -231,16 +231,17 @@ def fit_first_k(points: DataFrame, ks: list[int], order_cols: list[str], dim: in
                 on_finished=None) -> dict[int, Fit]:
     """Reproducible K-means for every k in ``ks``: start from the first k rows, then Lloyd."""
     data = points.select(*order_cols, features)
-    if persist:
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = Persisted(data, dim * 8) if persist else None
+    if stored is not None:
+        data = stored.view
     try:
         starts = first_k_starts(data, ks, order_cols, features, dim)
         if not starts:
             return {}
         return lloyd(data, starts, dim, max_iter, features, stop_early, on_finished)
     finally:
-        if persist:
-            data.unpersist()
+        if stored is not None:
+            stored.release()
 
 
 def fit_mllib(points: DataFrame, k: int, dim: int, seed: int = 42, max_iter: int = 20,
@@ -265,8 +266,10 @@ def fit_mllib_many(points: DataFrame, specs: dict, dim: int, features: str = "fe
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    data = points.select(features).persist(StorageLevel.MEMORY_AND_DISK)
-    vec = data.select(array_to_vector(features).alias("vec")).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = Persisted(points.select(features), dim * 8)
+    data = stored.view
+    vec_stored = Persisted(data.select(array_to_vector(features).alias("vec")), dim * 8)
+    vec = vec_stored.view
     try:
         starts = {}
         rounds = {}
@@ -279,8 +282,8 @@ def fit_mllib_many(points: DataFrame, specs: dict, dim: int, features: str = "fe
             fit.meta["mllib_rounds"] = rounds[name]
         return fits
     finally:
-        vec.unpersist()
-        data.unpersist()
+        vec_stored.release()
+        stored.release()
 
 
 def _rows_fn(keys_cols: list[str], features: str, dim: int, fits: dict[int, Fit], with_silhouette: bool):

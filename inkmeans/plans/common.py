@@ -6,13 +6,13 @@ import copy
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmeans import DIM
 from inkmeans.operators.curate import curate_images
 from inkmeans.operators.kmeans import Fit, assign_rows, fit_first_k
+from inkmeans.operators.storage import Persisted
 from inkmeans.sources.tables import SPLIT_TABLES, read_both_splits, read_digits, table_path
 
 # The two class subsets studied side by side: set a and set b.
@@ -22,6 +22,8 @@ LABEL_SETS = {"a": SET_A, "b": SET_B}
 K_RANGE = list(range(2, 11))
 REFERENCE_K = 4
 MAX_ROUNDS = 20
+# Bytes of one dense image vector, for sizing partitions of persisted inputs.
+VECTOR_BYTES = DIM * 8
 
 
 def curated_images(spark: SparkSession, tables_dir: str, keep_columns: list[str] | None = None) -> DataFrame:
@@ -54,16 +56,27 @@ def train_subset(spark: SparkSession, tables_dir: str, labels, keep_columns: lis
 
 @dataclass
 class SubsetFit:
-    """A persisted subset, its first-k fits and the means to tag its rows."""
+    """A subset, its first-k fits and the means to tag its rows.
+
+    ``points`` is the materialised, cached copy the fits read while it is held;
+    after ``release`` it falls back to ``source``, the subset's own lineage, so
+    DataFrames built afterwards stay valid.
+    """
 
     points: DataFrame
     fits: dict[int, Fit]
+    stored: Persisted | None = None
+    source: DataFrame | None = None
 
     def rows(self, key_cols: list[str] = ("image_id", "label"), with_silhouette: bool = False) -> DataFrame:
         return assign_rows(self.points, self.fits, list(key_cols), DIM, with_silhouette=with_silhouette)
 
     def release(self) -> None:
-        self.points.unpersist()
+        if self.stored is not None:
+            self.stored.release()
+            self.stored = None
+            if self.source is not None:
+                self.points = self.source
 
 
 # Fitted models (centres and final-assignment stats, at most sum(k) x dim numbers each)
@@ -94,16 +107,16 @@ def fit_subset(points: DataFrame, ks: list[int], max_rounds: int = MAX_ROUNDS, o
     influence the centres or the choice of k. With ``memo_key`` (which must
     identify the input data) an earlier identical fit is reused.
     """
-    data = points.persist(StorageLevel.MEMORY_AND_DISK)
     key = None if memo_key is None else (memo_key, tuple(ks), max_rounds, tuple(order_cols), stop_early)
     if key is not None and key in _FIT_MEMO:
-        return SubsetFit(data, copy.deepcopy(_FIT_MEMO[key]))
-    fits = fit_first_k(data, ks, list(order_cols), DIM, max_rounds, stop_early=stop_early, persist=False)
+        return SubsetFit(points, copy.deepcopy(_FIT_MEMO[key]))
+    stored = Persisted(points, VECTOR_BYTES)
+    fits = fit_first_k(stored.view, ks, list(order_cols), DIM, max_rounds, stop_early=stop_early, persist=False)
     if key is not None:
         if len(_FIT_MEMO) >= _FIT_MEMO_SIZE:
             _FIT_MEMO.pop(next(iter(_FIT_MEMO)))
         _FIT_MEMO[key] = copy.deepcopy(fits)
-    return SubsetFit(data, fits)
+    return SubsetFit(stored.view, fits, stored, points)
 
 
 def train_subset_fit(spark: SparkSession, tables_dir: str, labels, ks: list[int], max_rounds: int = MAX_ROUNDS,

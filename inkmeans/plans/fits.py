@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from inkmeans import DIM
 from inkmeans.functions.vectors import is_finite_vector
 from inkmeans.operators.kmeans import assign_rows, fit_first_k
 from inkmeans.operators.silhouette import group_silhouette, pairwise_group_silhouettes
+from inkmeans.operators.storage import Persisted
 from inkmeans.plans.common import (
     K_RANGE, LABEL_SETS, MAX_ROUNDS, SET_A, SET_B, SubsetFit, best_k, centres_frame, curated_split, reference_fit,
     train_subset, train_subset_fit,
@@ -229,7 +229,8 @@ def embedding_sweep(spark: SparkSession, tables_dir: str, labels, dim: int = 64,
         F.col("embedding").cast("array<double>").alias("features"),
     )
     points = emb.filter(F.col("label").isin(list(labels)) & is_finite_vector(F.col("features"), dim))
-    data = points.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = Persisted(points, dim * 8)
+    data = stored.view
     try:
         fits = fit_first_k(data, K_RANGE, ["image_id"], dim, rounds, stop_early=True, persist=False)
         fitted = SubsetFit(data, fits)
@@ -242,7 +243,7 @@ def embedding_sweep(spark: SparkSession, tables_dir: str, labels, dim: int = 64,
         flags = is_best_flags(scores)
         rows = [(k, f.stats.n_clusters, f.stats.cost, scores[k], flags[k]) for k, f in sorted(fitted.fits.items())]
     finally:
-        data.unpersist()
+        stored.release()
     return spark.createDataFrame(rows, "k int, n_clusters int, cost double, silhouette double, is_best boolean")
 
 
@@ -270,7 +271,8 @@ def resume_k_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     done = recorded_ks(spark, f"{target}/scores")
     todo = [k for k in ks if k not in done]
     if todo:
-        data = train_subset(spark, tables_dir, SET_A).persist(StorageLevel.MEMORY_AND_DISK)
+        stored = Persisted(train_subset(spark, tables_dir, SET_A), DIM * 8)
+        data = stored.view
 
         def record(finished: dict) -> None:
             scores = silhouettes(SubsetFit(data, finished))
@@ -283,7 +285,7 @@ def resume_k_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         try:
             fit_first_k(data, todo, ["image_id"], DIM, MAX_ROUNDS, persist=False, on_finished=record)
         finally:
-            data.unpersist()
+            stored.release()
     result = spark.read.parquet(f"{target}/scores")
     return result.filter(F.col("k").isin(ks)).select(
         F.col("k").cast("int").alias("k"), "n_clusters", "cost", "silhouette"

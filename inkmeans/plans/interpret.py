@@ -26,11 +26,8 @@ def reference_rows(spark: SparkSession, tables_dir: str, keep: list[str] = (), w
                    keep_columns: list[str] | None = None) -> DataFrame:
     """Final assignment of set b under the reference fit: image_id, label, keep..., cluster, sq_dist[, a, b, s]."""
     fitted = reference_fit(spark, tables_dir, keep_columns)
-    try:
-        rows = fitted.rows(["image_id", "label", *keep], with_silhouette=with_silhouette).drop("k")
-    finally:
-        fitted.release()
-    return rows
+    fitted.release()
+    return fitted.rows(["image_id", "label", *keep], with_silhouette=with_silhouette).drop("k")
 
 
 def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

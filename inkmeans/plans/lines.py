@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmeans import DIM
 from inkmeans.operators.kmeans import assign_rows, fit_first_k
+from inkmeans.operators.storage import Persisted
 from inkmeans.plans.common import K_RANGE, MAX_ROUNDS, SET_A, SubsetFit
 from inkmeans.plans.fits import is_best_flags, silhouettes
 from inkmeans.session import output_dir
@@ -45,7 +45,8 @@ def cluster_libsvm_lines_01(spark: SparkSession, tables_dir: str, out_dir: str |
     target = output_dir(spark, "lines_sweep_01", tables_dir, out_dir)
     parsed, quarantine = parse_lines(read_digit_lines(spark, tables_dir))
     quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
-    data = parsed.filter(F.col("label").isin(list(SET_A))).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = Persisted(parsed.filter(F.col("label").isin(list(SET_A))), DIM * 8)
+    data = stored.view
     try:
         fits = fit_first_k(data, K_RANGE, LINE_KEYS, DIM, MAX_ROUNDS, persist=False)
         fitted = SubsetFit(data, fits)
@@ -59,7 +60,7 @@ def cluster_libsvm_lines_01(spark: SparkSession, tables_dir: str, out_dir: str |
                 f"{target}/assignment"
             )
     finally:
-        data.unpersist()
+        stored.release()
     scores_df = spark.createDataFrame(
         rows, "k int, n bigint, n_clusters int, cost double, silhouette double, is_best boolean"
     )
