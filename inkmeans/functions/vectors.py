@@ -49,29 +49,6 @@ def sparse_reason(features: Column, dim: int = DIM) -> Column:
     )
 
 
-def densify(indices: Column, values: Column, dim: int = DIM) -> Column:
-    """Dense ``array<double>`` of length ``dim`` from validated sparse parts.
-
-    Indices must be distinct and within 0..dim-1 (see ``sparse_reason``); their
-    order does not matter. The pairs are sorted by index, the run of zeros in
-    front of each pair is computed with ``zip_with`` against the previous index,
-    and the pieces are flattened together with the trailing zeros. Every array
-    argument of a higher-order function is evaluated once per row, so the cost
-    is O(nnz + dim) per image and stays in the JVM.
-    """
-    pairs = F.array_sort(F.arrays_zip(indices.alias("i"), values.alias("v")))
-    idx = F.transform(pairs, lambda p: p.getField("i"))
-    val = F.transform(pairs, lambda p: p.getField("v"))
-    prev = F.concat(F.array(F.lit(-1)), F.slice(idx, 1, F.greatest(F.size(idx) - 1, F.lit(0))))
-    gaps = F.zip_with(idx, prev, lambda cur, before: cur - before - 1)
-    pieces = F.zip_with(
-        gaps, val, lambda g, v: F.concat(F.array_repeat(F.lit(0.0), g), F.array(v))
-    )
-    last = F.coalesce(F.element_at(idx, -1), F.lit(-1))
-    tail = F.array_repeat(F.lit(0.0), F.lit(dim - 1) - last)
-    return F.concat(F.flatten(pieces), tail)
-
-
 def vector_sum(vec: Column) -> Column:
     return F.aggregate(vec, F.lit(0.0), lambda acc, v: acc + v)
 

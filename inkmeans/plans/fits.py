@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -117,10 +115,6 @@ def is_best_flags(scores: dict[int, float | None]) -> dict[int, bool]:
     return {k: k == winner for k in scores}
 
 
-def finite_or_none(v):
-    return None if v is None or (isinstance(v, float) and math.isnan(v)) else v
-
-
 def label_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silhouette of the true classes of set a and set b, as a baseline for fitted clusters."""
     rows = []
