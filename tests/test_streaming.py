@@ -90,3 +90,42 @@ def test_resume_sweep_refits_only_missing_k(spark, sf001, tmp_path):
         assert full[k]["cost"] == pytest.approx(direct[k]["cost"], rel=1e-12)
         assert full[k]["silhouette"] == pytest.approx(direct[k]["silhouette"], rel=1e-9)
         assert full[k]["n_clusters"] == direct[k]["n_clusters"]
+
+
+def test_late_rows_behind_the_watermark_are_dropped(spark, tmp_path):
+    # Made-up deliveries: two files arriving one after the other.
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from inkmeans.sources.tables import DIGIT_SCHEMA
+
+    def rows(spec):
+        out = []
+        for image_id, label, scanned in spec:
+            ts = dt.datetime(2025, 3, 1, *scanned, tzinfo=dt.timezone.utc)
+            out.append((image_id, float(label), {"size": 784, "indices": [0], "values": [1.0]}, 1, "s", ts, ts))
+        return out
+
+    tables = tmp_path / "tables"
+    train = tables / "train_digits.parquet"
+    train.mkdir(parents=True)
+    schema = spark.createDataFrame([], DIGIT_SCHEMA).toArrow().schema
+    names = [f.name for f in schema]
+
+    def write(spec, name):
+        cols = list(zip(*rows(spec)))
+        pq.write_table(pa.Table.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, schema)],
+                                                    names=names), str(train / name))
+
+    write([(1, 3, (10, 5)), (2, 3, (12, 0)), (3, 4, (12, 30))], "a.parquet")
+    out = str(tmp_path / "late")
+    from inkmeans.streaming import jobs as stream_jobs
+    stream_jobs.stream_late_drop_counts(spark, str(tables), out_dir=out).collect()
+    write([(4, 3, (9, 10)), (5, 3, (11, 20)), (6, 4, (12, 40))], "b.parquet")
+    got = {(r["window_start"].hour, r["label"]): r["n_rows"]
+           for r in stream_jobs.stream_late_drop_counts(spark, str(tables), out_dir=out).collect()}
+    # The first batch saw 12:30, so the watermark is 10:30: the 09:10 row is dropped, 11:20 counts.
+    assert (9, 3) not in got
+    assert got[(11, 3)] == 1
+    assert got[(10, 3)] == 1 and got[(12, 3)] == 1 and got[(12, 4)] == 2
