@@ -65,15 +65,9 @@ class Fit:
     meta: dict = field(default_factory=dict)
 
 
-def _stack(centres_by_k: dict[int, np.ndarray]) -> tuple[list[int], np.ndarray, np.ndarray]:
-    keys = sorted(centres_by_k)
-    offsets = np.cumsum([0] + [len(centres_by_k[k]) for k in keys])
-    return keys, offsets, np.vstack([centres_by_k[k] for k in keys])
-
-
 def _partials_fn(features: str, dim: int, centres_by_k: dict, previous_by_k: dict | None):
-    """Batch function: per-partition partial sums of the nearest-centre assignment."""
-    keys, offsets, _ = _stack(centres_by_k)
+    """Batch function: per-partition partial sums of the nearest-centre assignment of every fit."""
+    keys = sorted(centres_by_k)
     blocks = [np.asarray(centres_by_k[k], dtype=np.float64) for k in keys]
     prev = [None if previous_by_k is None or k not in previous_by_k else np.asarray(previous_by_k[k]) for k in keys]
 
