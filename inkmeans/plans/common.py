@@ -20,7 +20,7 @@ SET_A = (0, 1)
 SET_B = (0, 1, 7, 8)
 LABEL_SETS = {"a": SET_A, "b": SET_B}
 K_RANGE = list(range(2, 11))
-REFERENCE_K = 4
+BASELINE_K = 4
 MAX_ROUNDS = 20
 # Bytes of one dense image vector, for sizing partitions of persisted inputs.
 VECTOR_BYTES = DIM * 8
@@ -128,12 +128,12 @@ def train_subset_fit(spark: SparkSession, tables_dir: str, labels, ks: list[int]
     return fit_subset(points, ks, max_rounds, memo_key=key)
 
 
-def reference_fit(spark: SparkSession, tables_dir: str, keep_columns: list[str] | None = None) -> SubsetFit:
+def baseline_fit(spark: SparkSession, tables_dir: str, keep_columns: list[str] | None = None) -> SubsetFit:
     """First-k fit of set b with k = 4, up to 20 rounds: the fit most reports interpret."""
-    fitted = train_subset_fit(spark, tables_dir, SET_B, [REFERENCE_K], keep_columns=keep_columns)
-    if REFERENCE_K not in fitted.fits:
+    fitted = train_subset_fit(spark, tables_dir, SET_B, [BASELINE_K], keep_columns=keep_columns)
+    if BASELINE_K not in fitted.fits:
         fitted.release()
-        raise ValueError(f"set b needs at least {REFERENCE_K} rows")
+        raise ValueError(f"set b needs at least {BASELINE_K} rows")
     return fitted
 
 

@@ -290,7 +290,7 @@ def writer_contribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- answer SQL
 # DuckDB statements of the same results over the delivered tables (registered
 # as views under their names). Tests compare the jobs above with them.
 

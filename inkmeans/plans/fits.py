@@ -11,7 +11,7 @@ from inkmeans.operators.kmeans import assign_rows, fit_first_k
 from inkmeans.operators.silhouette import group_silhouette, pairwise_group_silhouettes
 from inkmeans.operators.storage import Persisted
 from inkmeans.plans.common import (
-    K_RANGE, LABEL_SETS, MAX_ROUNDS, SET_A, SET_B, SubsetFit, best_k, centres_frame, curated_split, reference_fit,
+    K_RANGE, LABEL_SETS, MAX_ROUNDS, SET_A, SET_B, SubsetFit, best_k, centres_frame, curated_split, baseline_fit,
     train_subset, train_subset_fit,
 )
 from inkmeans.session import output_dir
@@ -36,8 +36,8 @@ def sweep_table(fitted: SubsetFit) -> list[tuple]:
 
 
 def fit_kmeans_first_k(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reference fit: four centres of set b from the four smallest image ids, then Lloyd."""
-    fitted = reference_fit(spark, tables_dir)
+    """Baseline fit: four centres of set b from the four smallest image ids, then Lloyd."""
+    fitted = baseline_fit(spark, tables_dir)
     try:
         return centres_frame(spark, fitted.fits)
     finally:
@@ -72,8 +72,8 @@ def best_k_per_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Within-cluster sum of squared distances of the reference fit."""
-    fitted = reference_fit(spark, tables_dir)
+    """Within-cluster sum of squared distances of the baseline fit."""
+    fitted = baseline_fit(spark, tables_dir)
     try:
         fit = next(iter(fitted.fits.values()))
         n = int(fit.stats.counts.sum())
@@ -99,8 +99,8 @@ def elbow_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silhouette_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean silhouette of the reference fit's final assignment of set b."""
-    fitted = reference_fit(spark, tables_dir)
+    """Mean silhouette of the baseline fit's final assignment of set b."""
+    fitted = baseline_fit(spark, tables_dir)
     try:
         fit = next(iter(fitted.fits.values()))
         score = silhouettes(fitted)[fit.k]

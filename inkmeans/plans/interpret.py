@@ -1,4 +1,4 @@
-"""Jobs that interpret the reference fit (first-k K-means of set b with k = 4).
+"""Jobs that interpret the baseline fit (first-k K-means of set b with k = 4).
 
 Cluster numbers are arbitrary names: they are never compared with labels,
 only cross-tabulated against them.
@@ -15,34 +15,34 @@ from inkmeans import DIM, GRID_WIDTH
 from inkmeans.functions.timeparts import utc_week_start
 from inkmeans.operators.kmeans import assign_rows
 from inkmeans.plans.common import (
-    SET_B, curated_split, reference_fit,
+    SET_B, curated_split, baseline_fit,
 )
 from inkmeans.sources.tables import read_writers
 
 ASSIGN_COLUMNS = ["image_id", "label", "cluster", "sq_dist"]
 
 
-def reference_rows(spark: SparkSession, tables_dir: str, keep: list[str] = (), with_silhouette: bool = False,
+def baseline_rows(spark: SparkSession, tables_dir: str, keep: list[str] = (), with_silhouette: bool = False,
                    keep_columns: list[str] | None = None) -> DataFrame:
-    """Final assignment of set b under the reference fit: image_id, label, keep..., cluster, sq_dist[, a, b, s]."""
-    fitted = reference_fit(spark, tables_dir, keep_columns)
+    """Final assignment of set b under the baseline fit: image_id, label, keep..., cluster, sq_dist[, a, b, s]."""
+    fitted = baseline_fit(spark, tables_dir, keep_columns)
     fitted.release()
     return fitted.rows(["image_id", "label", *keep], with_silhouette=with_silhouette).drop("k")
 
 
 def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every image of set b with its cluster in the reference fit and squared distance to its centre."""
-    return reference_rows(spark, tables_dir).select(*ASSIGN_COLUMNS)
+    """Every image of set b with its cluster in the baseline fit and squared distance to its centre."""
+    return baseline_rows(spark, tables_dir).select(*ASSIGN_COLUMNS)
 
 
 def row_silhouettes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every image of set b with its a, b and silhouette within the reference fit."""
-    return reference_rows(spark, tables_dir, with_silhouette=True).select("image_id", "cluster", "a", "b", "silhouette")
+    """Every image of set b with its a, b and silhouette within the baseline fit."""
+    return baseline_rows(spark, tables_dir, with_silhouette=True).select("image_id", "cluster", "a", "b", "silhouette")
 
 
 def cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Size, share, cost and mean silhouette of every non-empty cluster of the reference fit."""
-    rows = reference_rows(spark, tables_dir, with_silhouette=True)
+    """Size, share, cost and mean silhouette of every non-empty cluster of the baseline fit."""
+    rows = baseline_rows(spark, tables_dir, with_silhouette=True)
     per = rows.groupBy("cluster").agg(
         F.count("*").alias("n"), F.sum("sq_dist").alias("cost"), F.avg("silhouette").alias("silhouette")
     )
@@ -85,18 +85,18 @@ def purity_of(rows: DataFrame) -> DataFrame:
 
 
 def contingency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clusters of the reference fit cross-tabulated against the true classes."""
-    return contingency_of(reference_rows(spark, tables_dir))
+    """Clusters of the baseline fit cross-tabulated against the true classes."""
+    return contingency_of(baseline_rows(spark, tables_dir))
 
 
 def purity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each cluster of the reference fit named by its majority class, with its purity."""
-    return purity_of(reference_rows(spark, tables_dir))
+    """Each cluster of the baseline fit named by its majority class, with its purity."""
+    return purity_of(baseline_rows(spark, tables_dir))
 
 
 def centroid_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each final centre of the reference fit laid out as a 28 x 28 image, empty clusters included."""
-    fitted = reference_fit(spark, tables_dir)
+    """Each final centre of the baseline fit laid out as a 28 x 28 image, empty clusters included."""
+    fitted = baseline_fit(spark, tables_dir)
     fitted.release()
     fit = next(iter(fitted.fits.values()))
     rows = [(j, [float(v) for v in c]) for j, c in enumerate(fit.centres)]
@@ -111,7 +111,7 @@ def centroid_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def centre_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Squared and plain Euclidean distance between every pair of final centres."""
-    fitted = reference_fit(spark, tables_dir)
+    fitted = baseline_fit(spark, tables_dir)
     fitted.release()
     c = next(iter(fitted.fits.values())).centres
     rows = []
@@ -123,8 +123,8 @@ def centre_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silhouette_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How well each true class of set b sits within the reference fit's clusters."""
-    rows = reference_rows(spark, tables_dir, with_silhouette=True)
+    """How well each true class of set b sits within the baseline fit's clusters."""
+    rows = baseline_rows(spark, tables_dir, with_silhouette=True)
     return rows.groupBy("label").agg(
         F.count("*").alias("n"),
         F.avg("silhouette").alias("mean_silhouette"),
@@ -135,7 +135,7 @@ def silhouette_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def misassigned_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Images of set b whose class differs from their cluster's majority class."""
-    rows = reference_rows(spark, tables_dir)
+    rows = baseline_rows(spark, tables_dir)
     # One row per cluster: a bounded (k rows) side, safe to broadcast.
     majority = F.broadcast(purity_of(rows).select("cluster", "majority_label"))
     return rows.join(majority, "cluster").filter(F.col("label") != F.col("majority_label")).select(
@@ -173,12 +173,12 @@ def agreement_scores(pairs: list[tuple[int, int, int]]) -> tuple[int, float | No
 
 
 def cluster_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Adjusted Rand index and normalised mutual information of the reference fit against the classes.
+    """Adjusted Rand index and normalised mutual information of the baseline fit against the classes.
 
     Both come from the contingency table, whose size is clusters x classes
     whatever the number of images, so it is totalled on the driver.
     """
-    table = contingency_of(reference_rows(spark, tables_dir)).select("cluster", "label", "n").collect()
+    table = contingency_of(baseline_rows(spark, tables_dir)).select("cluster", "label", "n").collect()
     n, ari, nmi = agreement_scores([(r[0], r[1], r[2]) for r in table])
     return spark.createDataFrame([(n, ari, nmi)], "n bigint, adjusted_rand double, nmi double")
 
@@ -198,19 +198,19 @@ def _extremes(rows: DataFrame, nearest_first: bool, n: int, extra: list[str]) ->
 
 
 def representative_images(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    """The n images nearest each centre of the reference fit."""
-    return _extremes(reference_rows(spark, tables_dir), True, n, [])
+    """The n images nearest each centre of the baseline fit."""
+    return _extremes(baseline_rows(spark, tables_dir), True, n, [])
 
 
 def outlier_images(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    """The n images farthest from each centre of the reference fit, with where each scan came from."""
-    rows = reference_rows(spark, tables_dir, keep=["source_uri"], keep_columns=["source_uri"])
+    """The n images farthest from each centre of the baseline fit, with where each scan came from."""
+    rows = baseline_rows(spark, tables_dir, keep=["source_uri"], keep_columns=["source_uri"])
     return _extremes(rows, False, n, ["source_uri"])
 
 
 def holdout_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curated test images of classes 0, 1, 7, 8 assigned to the reference fit's centres."""
-    fitted = reference_fit(spark, tables_dir)
+    """Curated test images of classes 0, 1, 7, 8 assigned to the baseline fit's centres."""
+    fitted = baseline_fit(spark, tables_dir)
     fitted.release()
     test = curated_split(spark, tables_dir, "test", labels=SET_B)
     return assign_rows(test, fitted.fits, ["image_id", "label"], DIM).drop("k")
@@ -227,7 +227,7 @@ def holdout_purity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "cluster", F.col("n").alias("n_test"), F.col("majority_label").alias("test_majority_label"),
         F.col("purity").alias("test_purity"),
     )
-    train = purity_of(reference_rows(spark, tables_dir)).select(
+    train = purity_of(baseline_rows(spark, tables_dir)).select(
         "cluster", F.col("majority_label").alias("train_majority_label")
     )
     return test.join(train, "cluster", "left").select(
@@ -237,8 +237,8 @@ def holdout_purity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def writer_cluster_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How writer groups spread over the reference fit's clusters."""
-    rows = reference_rows(spark, tables_dir, keep=["writer_id"])
+    """How writer groups spread over the baseline fit's clusters."""
+    rows = baseline_rows(spark, tables_dir, keep=["writer_id"])
     writers = read_writers(spark, tables_dir).select(
         "writer_id", F.lower(F.trim("writer_group")).alias("grp")
     )
@@ -256,8 +256,8 @@ def writer_cluster_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_drift_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Share of each cluster of the reference fit among set b images scanned in each ISO week."""
-    rows = reference_rows(spark, tables_dir, keep=["scanned_at"])
+    """Share of each cluster of the baseline fit among set b images scanned in each ISO week."""
+    rows = baseline_rows(spark, tables_dir, keep=["scanned_at"])
     counts = rows.groupBy(utc_week_start(F.col("scanned_at")).alias("week"), "cluster").agg(F.count("*").alias("n"))
     return counts.select(
         "week", "cluster", "n", (F.col("n") / F.sum("n").over(Window.partitionBy("week"))).alias("share")
@@ -265,14 +265,14 @@ def cluster_drift_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_silhouette_sampled(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
-    """Silhouette of the reference fit estimated on a Bernoulli sample of its rows.
+    """Silhouette of the baseline fit estimated on a Bernoulli sample of its rows.
 
     Sampled rows are scored against the cluster sums of all rows, so the
     estimate is unbiased and exact when ``fraction`` is 1.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must lie in (0, 1]")
-    fitted = reference_fit(spark, tables_dir)
+    fitted = baseline_fit(spark, tables_dir)
     try:
         fit = next(iter(fitted.fits.values()))
         n = int(fit.stats.counts.sum())

@@ -68,7 +68,7 @@ def cluster_libsvm_lines_01(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(f"{target}/scores")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- answer SQL
 # DuckDB statements of the same results over the digit_lines table; the tests
 # compare the jobs above with them.
 

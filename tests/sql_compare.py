@@ -1,4 +1,4 @@
-"""Run a job and its DuckDB reference statement over the same folder and compare the rows."""
+"""Run a job and its DuckDB statement over the same folder and compare the rows."""
 
 import glob
 import math

@@ -1,4 +1,4 @@
-"""Reports on the reference fit (first-k, set b, k = 4) against a NumPy / pandas rebuild."""
+"""Reports on the baseline fit (first-k, set b, k = 4) against a NumPy / pandas rebuild."""
 
 import math
 from collections import Counter
@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-import reference_impl as R
+import plain_impl as R
 from inkmeans.plans import fits, interpret
 
 

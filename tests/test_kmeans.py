@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-import reference_impl as R
+import plain_impl as R
 from inkmeans.operators.kmeans import assign_rows, fit_first_k, fit_mllib, lloyd
 from inkmeans.operators.silhouette import group_silhouette, group_row_silhouettes, group_stats
 from inkmeans.plans.common import best_k

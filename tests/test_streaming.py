@@ -67,7 +67,7 @@ def test_stream_assignments_equal_batch(spark, sf001, tmp_path):
     deliver(tables, chunks, 3, start=1)
     streamed = {r["image_id"]: (r["label"], r["cluster"], round(r["sq_dist"], 6))
                 for r in jobs.stream_assign_clusters(spark, tables, out_dir=out).collect()}
-    fitted = interpret.reference_fit(spark, sf001)
+    fitted = interpret.baseline_fit(spark, sf001)
     fitted.release()
     test = explore.curated_split(spark, sf001, "test")
     from inkmeans.operators.kmeans import assign_rows
