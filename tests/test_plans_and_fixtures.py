@@ -41,3 +41,37 @@ def test_latest_delivery_is_limited_before_the_shuffle(spark, sf01):
 def test_scans_read_only_needed_columns(spark, sf01):
     plan = plan_text(explore.writer_contribution(spark, sf01))
     assert "ReadSchema: struct<writer_id:bigint,writer_group:string>" in plan
+
+
+def test_each_label_set_marks_one_best_k(spark, sf001, tmp_path):
+    import plain_impl as R
+
+    rows = fits.cluster_each_label_set(spark, sf001, out_dir=str(tmp_path / "sets")).collect()
+    cur, _ = R.curate(sf001)
+    train = cur[cur.split == "train"]
+    sets = {"a": [0, 1], "b": [0, 1, 7, 8], "all": list(range(10))}
+    assert {r["set_name"] for r in rows} == set(sets)
+    for name, labels in sets.items():
+        mine = [r for r in rows if r["set_name"] == name]
+        n = int(train.label.isin(labels).sum())
+        assert {r["n"] for r in mine} == {n}
+        assert sorted(r["k"] for r in mine) == [k for k in range(2, 11) if k <= n]
+        best = [r for r in mine if r["is_best"]]
+        assert len(best) == 1
+        top = max(r["silhouette"] for r in mine if r["silhouette"] is not None)
+        assert best[0]["silhouette"] == top
+        assert best[0]["k"] == min(r["k"] for r in mine if r["silhouette"] == top)
+    only_a = fits.cluster_each_label_set(spark, sf001, set_name="a", ks=[2, 3], out_dir=str(tmp_path / "a")).collect()
+    assert sorted((r["set_name"], r["k"]) for r in only_a) == [("a", 2), ("a", 3)]
+
+
+def test_label_set_without_images_gives_no_rows(spark, sf001, tmp_path):
+    # Made-up label set naming a class that no image carries.
+    import shutil
+
+    tables = tmp_path / "tables"
+    shutil.copytree(sf001, tables)
+    (tables / "label_sets.parquet").unlink()
+    spark.createDataFrame([("none", 42)], "set_name string, label int").write.parquet(str(tables / "label_sets.parquet"))
+    rows = fits.cluster_each_label_set(spark, str(tables), out_dir=str(tmp_path / "o")).collect()
+    assert rows == []
