@@ -107,7 +107,8 @@ def _partials_fn(features: str, dim: int, centres_by_k: dict, previous_by_k: dic
     return run
 
 
-def _collect_stats(partials: DataFrame, sizes: dict[int, int], dim: int) -> dict[int, ClusterStats]:
+def _collect_stats(partials: DataFrame, sizes: dict[int, int], dim: int,
+                   n_parts: int | None = None) -> dict[int, ClusterStats]:
     """Total the per-partition partial sums into one ClusterStats per k.
 
     When partitions x sum(k) x dim is below DRIVER_REDUCE_LIMIT values the wide
@@ -117,7 +118,8 @@ def _collect_stats(partials: DataFrame, sizes: dict[int, int], dim: int) -> dict
     sum(k) x (dim + 4) totals however many partitions the input has.
     """
     out = {k: ClusterStats(np.zeros(kc), np.zeros(kc), np.zeros((kc, dim)), np.zeros(kc)) for k, kc in sizes.items()}
-    n_parts = partials.rdd.getNumPartitions()
+    if n_parts is None:
+        n_parts = partials.rdd.getNumPartitions()
     if n_parts * sum(sizes.values()) * (dim + 4) <= DRIVER_REDUCE_LIMIT:
         table = partials.toArrow()
         ks = table.column("k").to_numpy()
@@ -154,11 +156,16 @@ def _collect_stats(partials: DataFrame, sizes: dict[int, int], dim: int) -> dict
 
 
 def cluster_stats(points: DataFrame, centres_by_k: dict[int, np.ndarray], dim: int,
-                  features: str = "features", previous_by_k: dict | None = None) -> dict[int, ClusterStats]:
-    """Stats of the nearest-centre assignment of ``points`` for every k (one Spark job)."""
+                  features: str = "features", previous_by_k: dict | None = None,
+                  n_parts: int | None = None) -> dict[int, ClusterStats]:
+    """Stats of the nearest-centre assignment of ``points`` for every k (one Spark job).
+
+    ``n_parts``, the partition count of ``points`` (the batch function keeps
+    it), spares re-planning the query just to count partitions every round.
+    """
     fn = _partials_fn(features, dim, centres_by_k, previous_by_k)
     partials = points.select(features).mapInArrow(fn, _PARTIAL_SCHEMA)
-    return _collect_stats(partials, {k: len(c) for k, c in centres_by_k.items()}, dim)
+    return _collect_stats(partials, {k: len(c) for k, c in centres_by_k.items()}, dim, n_parts)
 
 
 def first_k_starts(points: DataFrame, ks: list[int], order_cols: list[str], features: str, dim: int) -> dict[int, np.ndarray]:
@@ -189,6 +196,7 @@ def lloyd(points: DataFrame, starts: dict[int, np.ndarray], dim: int, max_iter:
     rounds = {k: 0 for k in current}
     done: dict[int, Fit] = {}
     running = set(current)
+    n_parts = points.rdd.getNumPartitions()
 
     def finish(batch: dict[int, Fit]) -> None:
         done.update(batch)
@@ -199,7 +207,7 @@ def lloyd(points: DataFrame, starts: dict[int, np.ndarray], dim: int, max_iter:
         if not running:
             break
         live = {k: current[k] for k in running}
-        stats = cluster_stats(points, live, dim, features, {k: previous[k] for k in running if k in previous})
+        stats = cluster_stats(points, live, dim, features, {k: previous[k] for k in running if k in previous}, n_parts)
         settled = {}
         for k in sorted(running):
             s = stats[k]
@@ -215,7 +223,7 @@ def lloyd(points: DataFrame, starts: dict[int, np.ndarray], dim: int, max_iter:
         running -= set(settled)
         finish(settled)
     if running:
-        final = cluster_stats(points, {k: current[k] for k in running}, dim, features)
+        final = cluster_stats(points, {k: current[k] for k in running}, dim, features, n_parts=n_parts)
         finish({k: Fit(k, current[k], rounds[k], final[k]) for k in sorted(running)})
     return {k: done[k] for k in sorted(done)}
 
