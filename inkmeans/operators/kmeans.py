@@ -273,12 +273,17 @@ def fit_mllib_many(points: DataFrame, specs: dict, dim: int, features: str = "fe
     vec_stored = Persisted(data.select(array_to_vector(features).alias("vec")), dim * 8)
     vec = vec_stored.view
     try:
-        starts = {}
-        rounds = {}
-        for name, (k, seed) in specs.items():
+        def start(spec):
+            k, seed = spec
             model = KMeans(k=k, seed=seed, maxIter=mllib_rounds, featuresCol="vec").fit(vec)
-            starts[name] = np.array([np.asarray(c) for c in model.clusterCenters()], dtype=np.float64)
-            rounds[name] = model.summary.numIter
+            return np.array([np.asarray(c) for c in model.clusterCenters()], dtype=np.float64), model.summary.numIter
+
+        # The fits are independent chains of small jobs; Spark runs jobs from
+        # several driver threads at once, which keeps the executors busy.
+        names = list(specs)
+        results = run_concurrently([lambda spec=specs[n]: start(spec) for n in names])
+        starts = {n: r[0] for n, r in zip(names, results)}
+        rounds = {n: r[1] for n, r in zip(names, results)}
         fits = lloyd(data, starts, dim, polish_rounds, features)
         for name, fit in fits.items():
             fit.meta["mllib_rounds"] = rounds[name]
@@ -288,6 +293,16 @@ def fit_mllib_many(points: DataFrame, specs: dict, dim: int, features: str = "fe
         stored.release()
 
 
+def run_concurrently(tasks: list, workers: int = 4) -> list:
+    """Results of zero-argument ``tasks`` (each submitting Spark jobs), run from a few driver threads."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
 def _rows_fn(keys_cols: list[str], features: str, dim: int, fits: dict[int, Fit], with_silhouette: bool):
     ks = sorted(fits)
     centres = [fits[k].centres for k in ks]
