@@ -75,3 +75,20 @@ def test_label_set_without_images_gives_no_rows(spark, sf001, tmp_path):
     spark.createDataFrame([("none", 42)], "set_name string, label int").write.parquet(str(tables / "label_sets.parquet"))
     rows = fits.cluster_each_label_set(spark, str(tables), out_dir=str(tmp_path / "o")).collect()
     assert rows == []
+
+
+def test_approx_quartiles_have_bounded_rank_error(spark, sf001):
+    import numpy as np
+
+    import plain_impl as R
+
+    cur, _ = R.curate(sf001)
+    x = np.stack(cur[cur.split == "train"].features.values)
+    n = len(x)
+    for r in explore.approx_feature_quantiles(spark, sf001).collect():
+        col = np.sort(x[:, r["pos"]])
+        assert r["q25"] <= r["q50"] <= r["q75"]
+        for p, q in ((0.25, r["q25"]), (0.5, r["q50"]), (0.75, r["q75"])):
+            assert q in col
+            lo, hi = np.searchsorted(col, q, "left"), np.searchsorted(col, q, "right")
+            assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
