@@ -103,3 +103,17 @@ def test_sampled_silhouette_is_exact_at_full_fraction(spark, sf001, expected):
     assert row["n"] == row["n_sampled"]
     assert row["silhouette"] == pytest.approx(mean, rel=1e-9)
     assert not math.isnan(interpret.approx_silhouette_sampled(spark, sf001).first()["silhouette"])
+
+
+def test_holdout_purity_agrees_with_its_parts(spark, sf001):
+    holdout = interpret.assign_holdout(spark, sf001).collect()
+    train_major = {r["cluster"]: r["majority_label"] for r in interpret.purity(spark, sf001).collect()}
+    rows = {r["cluster"]: r for r in interpret.holdout_purity(spark, sf001).collect()}
+    assert sum(r["n_test"] for r in rows.values()) == len(holdout)
+    for c, r in rows.items():
+        labels = Counter(h["label"] for h in holdout if h["cluster"] == c)
+        top = max(labels.values())
+        assert r["test_majority_label"] == min(lb for lb, n in labels.items() if n == top)
+        assert r["test_purity"] == pytest.approx(top / r["n_test"])
+        assert r["train_majority_label"] == train_major.get(c)
+        assert r["agrees"] == (train_major.get(c) == r["test_majority_label"])
