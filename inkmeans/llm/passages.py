@@ -145,7 +145,7 @@ def _packer(ranks: np.ndarray, frequent: int, size: int, bins: int):
             [pa.array(ids[row[sent]]), pa.array(keys[row[sent]]), pa.array(begin_in_row[sent].astype(np.int32)),
              strings.take(pa.array(sent))], schema=_PACK)
         used, cuts = np.unique(bin_of[sent], return_index=True)
-        packs = [_packed(table.slice(a, b - a)) for a, b in zip(cuts, np.append(cuts[1:], len(sent)), strict=True)]
+        packs = [_packed(table.slice(a, b - a)) for a, b in zip(cuts, np.append(cuts, len(sent))[1:], strict=True)]
         empty = pa.nulls(len(used), pa.int32())
         yield pa.RecordBatch.from_arrays(
             [pa.array(used), pa.array(packs, pa.binary()), pa.nulls(len(used), pa.int64()), empty, empty, empty],
