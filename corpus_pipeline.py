@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkmeans.llm import copies, quality
+from inkmeans.llm import copies, encoding, mixing, near_copies, quality
+from inkmeans.llm.piece_model import read_model
 from inkmeans.llm.tables import read_documents, stored
 
 
@@ -23,9 +24,27 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return copies.drop_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group that shares at least 0.8 of its five-word n-grams."""
+    return near_copies.drop_near_copies(docs)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents as often as the mix of sources holds them, at most three times."""
+    return mixing.mix_documents(docs)
+
+
+def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Token ids of every document of the mix, checked by decoding them."""
+    return encoding.encode_texts(docs, read_model())
+
+
 STAGES = [
     ("quality rules", drop_low_quality),
     ("exact copies", drop_exact_copies),
+    ("near copies", drop_near_copies),
+    ("source mix", mix_sources),
+    ("token ids", encode),
 ]
 
 

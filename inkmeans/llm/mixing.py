@@ -100,3 +100,20 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     mix = mix_sources(_sized(read_documents(spark, tables_dir), "doc_id", "source", "text"), F.expr(TURNS))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
                       "source", "copies")
+
+
+def mix_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
+                  weights: str = TURNS) -> DataFrame:
+    """The mix itself: rows of ``docs``, each as often as the mix holds it, all columns kept.
+
+    ``weights`` is SQL over ``source`` and ``rank`` (see ``mix_sources``).
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    keyed = docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("string"), F.lit("")), "_text": F.xxhash64(text)})
+    sized = keyed.select(F.struct("_id", "_text").alias("doc_id"), F.col(source_col).alias("source"),
+                         F.size(words_of(F.col(text_col))).alias("size"))
+    taken = (mix_sources(sized, F.expr(weights)).groupBy("doc_id._id", "doc_id._text")
+             .agg(F.sum("copies").cast("int").alias("_copies")).filter("_copies > 0"))
+    # Rows that repeat an id and its text were counted together, so one of them stands for all.
+    held = keyed.join(stored(taken), ["_id", "_text"]).dropDuplicates(["_id", "_text"])
+    return held.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)

@@ -11,6 +11,12 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from inkmeans.llm.words import text_bytes
+
 MARK = "▁"  # stands for a space inside pieces
 
 # Values of the model's piece types and algorithms.
@@ -99,3 +105,22 @@ def read_model(path: str | None = None) -> bytes:
     """Bytes of the model at ``path``, by default piece_bpe_32k.model in the folder TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         return file.read()
+
+
+def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words of all texts in order, each with the spaces before it, and how many each text has.
+
+    Only for models that split at spaces (``PieceModel.splits_at_spaces``).
+    """
+    texts = pc.replace_substring(pc.fill_null(texts, ""), MARK, " ")
+    # Encoding puts one space before each text; empty texts have no tokens at all.
+    prefix = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", " ")
+    data, offsets = text_bytes(pc.binary_join_element_wise(prefix, texts, ""))
+    space = data == 0x20
+    begins = space.copy()
+    begins[1:] &= ~space[:-1]
+    begins[offsets[:-1][np.diff(offsets) > 0]] = True
+    starts = np.flatnonzero(begins)
+    edges = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
+    tokens = pa.Array.from_buffers(pa.large_string(), len(starts), [None, edges, pa.py_buffer(data)])
+    return tokens, np.diff(np.searchsorted(starts, offsets))

@@ -17,29 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkmeans.llm.piece_model import MARK, parse_model, read_model
+from inkmeans.llm.piece_model import parse_model, pre_tokens, read_model
 from inkmeans.llm.tables import read_documents
-from inkmeans.llm.words import by_slice, text_bytes
+from inkmeans.llm.words import by_slice
 
 TOKEN_LIMIT = 4096
 
 
-def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Pre-tokens of all texts in order and, per text, how many it has."""
-    texts = pc.replace_substring(pc.fill_null(texts, ""), MARK, " ")
-    # Encoding puts one space before each text; empty texts have no tokens at all.
-    prefix = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", " ")
-    data, offsets = text_bytes(pc.binary_join_element_wise(prefix, texts, ""))
-    space = data == 0x20
-    begins = space.copy()
-    begins[1:] &= ~space[:-1]
-    begins[offsets[:-1][np.diff(offsets) > 0]] = True
-    starts = np.flatnonzero(begins)
-    edges = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
-    tokens = pa.Array.from_buffers(pa.large_string(), len(starts), [None, edges, pa.py_buffer(data)])
-    return tokens, np.diff(np.searchsorted(starts, offsets))
-
-
 def count_tokens(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, n_bytes and n_tokens, without begin and end tokens.
 
@@ -61,7 +45,7 @@ def count_tokens(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
         def part(batch: pa.RecordBatch):
             texts = batch.column(1)
             if by_word:
-                tokens, per_text = _pre_tokens(texts)
+                tokens, per_text = pre_tokens(texts)
                 words = tokens.dictionary_encode()
                 distinct = [word[1:] for word in words.dictionary.to_pylist()]
                 occurs = words.indices.to_numpy()
