@@ -9,7 +9,9 @@ from inkmeans.llm.tables import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``edges`` (a, b); a component is named by its smallest id.
+    """(part, node, component) for every node of ``edges`` (part, a, b), named by the component's smallest id.
+
+    Parts are separate graphs that may use the same ids.
 
     Each round hangs every node under its smallest neighbour, keeps the other
     neighbours connected through that one, and then lets every node skip to
@@ -19,16 +21,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     combined early or split. Loops and repeated edges don't matter.
     """
     low, high = F.least("a", "b"), F.greatest("a", "b")
-    edges = stored(edges.filter("a <> b").select(high.alias("a"), low.alias("b")).distinct())
+    edges = stored(edges.filter("a <> b").select("part", high.alias("a"), low.alias("b")).distinct())
     while True:
-        parents = stored(edges.groupBy("a").agg(F.min("b").alias("parent"), F.count("*").alias("n")))
-        grand = parents.select(F.col("a").alias("b"), F.col("parent").alias("top"))
-        lifted = stored(parents.select("a", F.col("parent").alias("b"), "n").join(grand, "b", "left"))
+        parents = stored(edges.groupBy("part", "a").agg(F.min("b").alias("parent"), F.count("*").alias("n")))
+        grand = parents.select("part", F.col("a").alias("b"), F.col("parent").alias("top"))
+        lifted = stored(parents.select("part", "a", F.col("parent").alias("b"), "n").join(grand, ["part", "b"], "left"))
         if lifted.filter("top is not null or n > 1").isEmpty():
-            roots = lifted.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            return lifted.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
-        shared = (edges.join(parents.select("a", "parent"), "a").filter("b <> parent")
-                  .select(F.col("b").alias("a"), F.col("parent").alias("b")))
-        edges = stored(lifted.select("a", F.coalesce("top", "b").alias("b")).union(
-            lifted.filter("top is not null").select(F.col("b").alias("a"), F.col("top").alias("b"))
+            roots = lifted.select("part", F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            return lifted.select("part", F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+        shared = (edges.join(parents.drop("n"), ["part", "a"]).filter("b <> parent")
+                  .select("part", F.col("b").alias("a"), F.col("parent").alias("b")))
+        edges = stored(lifted.select("part", "a", F.coalesce("top", "b").alias("b")).union(
+            lifted.filter("top is not null").select("part", F.col("b").alias("a"), F.col("top").alias("b"))
         ).union(shared).distinct())

@@ -9,8 +9,9 @@ which texts can be linked at all:
    some class is therefore the same in both. Each text thus announces a key for
    each of its classes, and linked texts always share a key. Passages that many
    texts contain do not matter, since a whole class has to be the same.
-2. Texts connected through shared keys are brought together, each once, and
-   searched for real links through inverted lists (see ``overlap_search``). Very
+2. Texts connected through shared keys are brought together, separately for each
+   class of sizes, and searched for real links through inverted lists (see
+   ``overlap_search``). Very
    large sets of candidates are split into blocks, and each pair of blocks is
    searched on its own, so no task holds more than two blocks.
 
@@ -32,6 +33,8 @@ from inkmeans.llm.words import (by_slice, complete_groups, hash_runs, hash_words
 
 WORDS = 5
 PERCENT = 80
+# The low bits of a key name the size class it stands for.
+LEVEL_BITS = 10
 # Candidates that one task compares with each other or with as many others.
 BLOCK = 4096
 
@@ -68,6 +71,10 @@ def _size_classes(largest: int, percent: int) -> np.ndarray:
     return np.array([*bounds, bounds[-1] * 100 // percent + 2])
 
 
+def _with_level(keys: np.ndarray, level: np.ndarray) -> np.ndarray:
+    return (keys << np.uint64(LEVEL_BITS)) | np.minimum(level, (1 << LEVEL_BITS) - 1).astype(np.uint64)
+
+
 def class_keys(elements: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(set, key) pairs such that any two linked, unequal sets share a key.
 
@@ -95,27 +102,28 @@ def class_keys(elements: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
         number = np.arange(start[-1]) - start[row]
         salt = mix((level[row] * (1 << 32) + number).astype(np.uint64) + np.uint64(1))
         sets.append(row[filled])
-        keys.append(mix(content + salt)[filled])
+        keys.append(_with_level(mix(content + salt), level[row])[filled])
         sparse = np.flatnonzero((differ > 0) & (np.bincount(row[filled], minlength=len(sizes)) <= differ))
         sets.append(sparse)
-        keys.append(mix(level[sparse].astype(np.uint64) + np.uint64(0x14057B7EF767814F)))
+        keys.append(_with_level(np.full(len(sparse), 0x14057B7EF767814F, np.uint64), level[sparse]))
     return np.concatenate(sets), np.concatenate(keys)
 
 
 def _first_of_each(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct keys with one id each, and the pairs that connect the other ids to it."""
+    """Sorted distinct keys with one id each, and (size class, a, b) for the other ids that share a key with it."""
     order = np.argsort(keys)
     keys, ids = keys[order], ids[order]
     start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
     lead = np.repeat(ids[start], np.diff(np.append(start, len(keys))))
-    pairs = np.stack([ids, lead])[:, ids != lead]
+    level = (keys & np.uint64((1 << LEVEL_BITS) - 1)).astype(np.int64)
+    pairs = np.stack([level, ids, lead])[:, ids != lead]
     return keys[start], ids[start], np.unique(pairs, axis=1) if pairs.size else pairs
 
 
 def _pairs_batch(pairs: np.ndarray) -> pa.RecordBatch:
     n = pairs.shape[1]
-    return pa.RecordBatch.from_arrays([pa.array((pairs[0] & 0xFFFF).astype(np.int32)), pa.nulls(n, pa.binary()),
-                                       pa.array(pairs[0]), pa.array(pairs[1])], ["bin", "pack", "a", "b"])
+    return pa.RecordBatch.from_arrays([pa.array((pairs[1] & 0xFFFF).astype(np.int32)), pa.nulls(n, pa.binary()),
+                                       *map(pa.array, pairs)], ["bin", "pack", "part", "a", "b"])
 
 
 def _announce(size: int, percent: int, bins: int):
@@ -128,14 +136,14 @@ def _announce(size: int, percent: int, bins: int):
         sets, keys = class_keys(elements, first, percent)
         keys, held, pairs = _first_of_each(keys, ids[sets])
         yield _pairs_batch(pairs)
-        target = (keys % np.uint64(bins)).astype(np.int32)
+        target = ((keys >> np.uint64(LEVEL_BITS)) % np.uint64(bins)).astype(np.int32)
         order = np.argsort(target, kind="stable")
         used, cuts = np.unique(target[order], return_index=True)
         rows = np.stack([keys.view(np.int64), held])[:, order]
         packs = [rows[:, a:b].tobytes() for a, b in zip(cuts, np.append(cuts, len(order))[1:], strict=True)]
         none = pa.nulls(len(used), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(packs, pa.binary()), none, none],
-                                         ["bin", "pack", "a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(packs, pa.binary()), none, none, none],
+                                         ["bin", "pack", "part", "a", "b"])
 
     return part
 
@@ -143,19 +151,19 @@ def _announce(size: int, percent: int, bins: int):
 def _meet(batches):
     """Pairs of texts that share a key, from the packs of each bin."""
     for table in complete_groups(batches, "bin", 1):
-        known = table.filter(table.column("pack").is_null()).select(["a", "b"])
+        known = table.filter(table.column("pack").is_null()).select(["part", "a", "b"])
         yield from known.to_batches()
         packs = [np.frombuffer(pack, np.int64).reshape(2, -1) for pack in table.column("pack").drop_null().to_pylist()]
         if packs:
             keys, ids = np.concatenate(packs, axis=1)
-            yield _pairs_batch(_first_of_each(keys, ids)[2]).select(["a", "b"])
+            yield _pairs_batch(_first_of_each(keys.view(np.uint64), ids)[2]).select(["part", "a", "b"])
 
 
 def _link(size: int, percent: int):
     """Real links among the candidates that share a unit, as (a, b)."""
 
     def search(batches):
-        for table in complete_groups(batches, "unit", BLOCK):
+        for table in complete_groups(batches, "unit", BLOCK // 4):
             ids = table.column("doc_id").to_numpy()
             elements, first = _shingle_sets(table.column("text").combine_chunks(), size)
             labels = link_sets(elements, first, table.column("unit").to_numpy(), percent)
@@ -197,22 +205,22 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     bins = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     packs = rows.filter("doc_id is not null").mapInArrow(
-        by_slice(_announce(size, percent, bins), 1), "bin int, pack binary, a long, b long")
-    shared = packs.repartition("bin").sortWithinPartitions("bin").mapInArrow(_meet, "a long, b long")
+        by_slice(_announce(size, percent, bins), 1), "bin int, pack binary, part long, a long, b long")
+    shared = packs.repartition("bin").sortWithinPartitions("bin").mapInArrow(_meet, "part long, a long, b long")
     candidates = stored(connected_components(shared).join(redundant, "node", "left_anti"))
 
-    blocks = (candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n"))
+    blocks = (candidates.groupBy("part", "component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n"))
               .filter("n > 1").drop("n"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     units = (
-        candidates.join(blocks, "component").withColumn("own", own)
+        candidates.join(blocks, ["part", "component"]).withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(F.col("node").alias("doc_id"),
-                F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
+                F.xxhash64("part", "component", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
     )
     links = rows.join(stored(units), "doc_id").repartition("unit").sortWithinPartitions("unit").mapInArrow(
         _link(size, percent), "a long, b long")
-    components = stored(connected_components(links.union(copies)))
+    components = stored(connected_components(links.union(copies).withColumn("part", F.lit(0))))
     return (
         measured.join(components, F.col("doc_id") == F.col("node"), "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

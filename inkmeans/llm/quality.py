@@ -129,4 +129,6 @@ def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_rejected(docs: DataFrame, policy: Policy = STANDARD, text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that fail ``policy``, all columns kept."""
     rows = _measured(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")), "text")
-    return rows.withColumn("failed_bits", _failed_bits()).filter(passes(policy)).select("row.*")
+    judged = rows.select("row", *MEASURES).withColumn("failed_bits", _failed_bits())
+    # A plain filter would be pushed below the measurements and compute each of them many times over.
+    return judged.select(F.explode(F.when(passes(policy), F.array("row"))).alias("row")).select("row.*")

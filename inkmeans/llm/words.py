@@ -84,16 +84,17 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 _BASE = 0x9E3779B97F4A7C15
+# Words are hashed in runs of about this many bytes.
+HASH_BYTES = 1 << 20
 _POWERS: dict[str, np.ndarray] = {}
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """BASE ** i and BASE ** -i modulo 2 ** 64 for i below n; kept between calls up to a slice's size."""
+    """BASE ** i and BASE ** -i modulo 2 ** 64 for i below n; kept between calls."""
     held = _POWERS.get("up")
     if held is None or len(held) < n:
-        size = max(n, SLICE_BYTES // 4)
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, dtype=np.uint64)
+            steps = np.full(max(n, HASH_BYTES), base, dtype=np.uint64)
             steps[0] = 1
             _POWERS[name] = np.cumprod(steps, dtype=np.uint64)
     return _POWERS["up"][:n], _POWERS["down"][:n]
@@ -101,13 +102,19 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_words(words: Words) -> np.ndarray:
     """A 64-bit hash of each word's bytes; equal words get equal hashes everywhere."""
-    if not len(words.starts):
-        return np.zeros(0, np.uint64)
-    up, down = _powers(len(words.data))
-    total = np.zeros(len(words.data) + 1, dtype=np.uint64)
-    np.cumsum((words.data.astype(np.uint64) + np.uint64(1)) * up, out=total[1:])
-    value = (total[words.ends] - total[words.starts]) * down[words.starts]
-    return mix(value + (words.ends - words.starts).astype(np.uint64))
+    hashes = np.zeros(len(words.starts), np.uint64)
+    begin = 0
+    while begin < len(hashes):
+        # Runs of words within about HASH_BYTES, or one longer word.
+        origin = words.starts[begin]
+        end = max(int(np.searchsorted(words.ends, origin + HASH_BYTES, side="right")), begin + 1)
+        starts, ends = words.starts[begin:end] - origin, words.ends[begin:end] - origin
+        up, down = _powers(int(ends[-1]))
+        total = np.zeros(len(up) + 1, dtype=np.uint64)
+        np.cumsum((words.data[origin: origin + len(up)].astype(np.uint64) + np.uint64(1)) * up, out=total[1:])
+        hashes[begin:end] = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+        begin = end
+    return hashes
 
 
 def hash_runs(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -140,21 +147,18 @@ def slices(batch: pa.RecordBatch, text_index: int, limit: int = SLICE_BYTES) ->
 def complete_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
     """Tables of whole groups from batches sorted by ``key``, each of about ``rows`` rows or one group."""
     held: list[pa.RecordBatch] = []
-    size = 0
     for batch in batches:
         if not batch.num_rows:
             continue
-        held.append(batch)
-        size += batch.num_rows
-        if size < rows:
-            continue
-        table = pa.Table.from_batches(held)
+        table = pa.Table.from_batches([*held, batch])
         keys = table.column(key).to_numpy()
-        cut = int(np.searchsorted(keys, keys[-1], side="left"))
-        if cut:
-            yield table.slice(0, cut).combine_chunks()
-            held = table.slice(cut).to_batches()
-            size -= cut
+        opens = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        start = 0
+        while len(opens) and opens[-1] >= start + rows:
+            stop = int(opens[np.searchsorted(opens, start + rows)])
+            yield table.slice(start, stop - start).combine_chunks()
+            start = stop
+        held = table.slice(start).to_batches()
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
 

@@ -98,9 +98,12 @@ def test_search_compares_within_groups_only():
 
 def test_components_of_paths_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 201), (201, 200), (300, 200)]
-    found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
-    expected = smallest({n for e in edges for n in e}, edges)
-    assert {r.node: r.component for r in found} == expected and len(found) == len(expected)
+    other = [(40, 100), (5, 300)]
+    rows = [(0, *e) for e in edges] + [(1, *e) for e in other]
+    found = connected_components(spark.createDataFrame(rows, "part int, a long, b long")).collect()
+    for part, held in ((0, edges), (1, other)):
+        expected = smallest({n for e in held for n in e}, held)
+        assert sorted((r.node, r.component) for r in found if r.part == part) == sorted(expected.items())
 
 
 def test_odd_rows(spark):
