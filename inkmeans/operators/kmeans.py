@@ -31,8 +31,6 @@ from inkmeans.operators.storage import Persisted
 _PARTIAL_SCHEMA = (
     "k int, cluster int, n double, cost double, norm_sum double, changed double, sums array<double>"
 )
-# Partial sums below this many values are added on the driver instead of in a shuffle.
-DRIVER_REDUCE_LIMIT = 4_000_000
 
 
 @dataclass
@@ -107,65 +105,56 @@ def _partials_fn(features: str, dim: int, centres_by_k: dict, previous_by_k: dic
     return run
 
 
-def _collect_stats(partials: DataFrame, sizes: dict[int, int], dim: int,
-                   n_parts: int | None = None) -> dict[int, ClusterStats]:
+def _add_up(dim: int):
+    """Batch function: one row of totals per (k, cluster) from the partial rows of a partition."""
+    scalars = ["n", "cost", "norm_sum", "changed"]
+
+    def run(batches):
+        import pyarrow as pa
+
+        totals: dict[tuple[int, int], list[np.ndarray]] = {}
+        for batch in batches:
+            sums = to_matrix(batch.column("sums"), dim)
+            rest = np.column_stack([batch.column(name).to_numpy() for name in scalars])
+            for i, key in enumerate(zip(batch.column("k").to_pylist(), batch.column("cluster").to_pylist())):
+                held = totals.setdefault(key, [np.zeros(dim), np.zeros(len(scalars))])
+                held[0] += sums[i]
+                held[1] += rest[i]
+        if totals:
+            rest = np.vstack([held[1] for held in totals.values()])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k for k, _ in totals], pa.int32()), pa.array([j for _, j in totals], pa.int32()),
+                 *[pa.array(rest[:, i]) for i in range(len(scalars))],
+                 from_matrix(np.vstack([held[0] for held in totals.values()]))],
+                names=["k", "cluster", *scalars, "sums"])
+
+    return run
+
+
+def _collect_stats(partials: DataFrame, sizes: dict[int, int], dim: int) -> dict[int, ClusterStats]:
     """Total the per-partition partial sums into one ClusterStats per k.
 
-    When partitions x sum(k) x dim is below DRIVER_REDUCE_LIMIT values the wide
-    partial rows are brought to the driver and added there, which saves a
-    shuffle stage per round on small inputs. Beyond it Spark reduces them with
-    a hash aggregate on (k, cluster, pos), so the driver only ever receives
-    sum(k) x (dim + 4) totals however many partitions the input has.
+    Spark adds the partial rows of each (k, cluster), so the driver only ever
+    receives sum(k) rows however many partitions the input has.
     """
     out = {k: ClusterStats(np.zeros(kc), np.zeros(kc), np.zeros((kc, dim)), np.zeros(kc)) for k, kc in sizes.items()}
-    if n_parts is None:
-        n_parts = partials.rdd.getNumPartitions()
-    if n_parts * sum(sizes.values()) * (dim + 4) <= DRIVER_REDUCE_LIMIT:
-        table = partials.toArrow()
-        ks = table.column("k").to_numpy()
-        cl = table.column("cluster").to_numpy()
-        sums = to_matrix(table.column("sums"), dim) if table.num_rows else np.zeros((0, dim))
-        scal = {name: table.column(name).to_numpy() for name in ("n", "cost", "norm_sum", "changed")}
-        for i in range(table.num_rows):
-            s, j = out[int(ks[i])], int(cl[i])
-            s.sums[j] += sums[i]
-            s.counts[j] += scal["n"][i]
-            s.costs[j] += scal["cost"][i]
-            s.norm_sums[j] += scal["norm_sum"][i]
-            s.changed += int(scal["changed"][i])
+    table = partials.repartition("k", "cluster").mapInArrow(_add_up(dim), _PARTIAL_SCHEMA).toArrow()
+    if not table.num_rows:
         return out
-    long = partials.select(
-        "k", "cluster",
-        F.posexplode(F.concat("sums", F.array("n", "cost", "norm_sum", "changed"))).alias("pos", "value"),
-    )
-    totals = long.groupBy("k", "cluster", "pos").agg(F.sum("value").alias("value")).toArrow()
-    ks, cl, pos, val = (totals.column(c).to_numpy() for c in ("k", "cluster", "pos", "value"))
-    for i in range(totals.num_rows):
-        s, j, p = out[int(ks[i])], int(cl[i]), int(pos[i])
-        if p < dim:
-            s.sums[j, p] = val[i]
-        elif p == dim:
-            s.counts[j] = val[i]
-        elif p == dim + 1:
-            s.costs[j] = val[i]
-        elif p == dim + 2:
-            s.norm_sums[j] = val[i]
-        else:
-            s.changed += int(val[i])
+    sums = to_matrix(table.column("sums"), dim)
+    for i, row in enumerate(table.drop(["sums"]).to_pylist()):
+        s, j = out[row["k"]], row["cluster"]
+        s.sums[j], s.counts[j], s.costs[j], s.norm_sums[j] = sums[i], row["n"], row["cost"], row["norm_sum"]
+        s.changed += int(row["changed"])
     return out
 
 
 def cluster_stats(points: DataFrame, centres_by_k: dict[int, np.ndarray], dim: int,
-                  features: str = "features", previous_by_k: dict | None = None,
-                  n_parts: int | None = None) -> dict[int, ClusterStats]:
-    """Stats of the nearest-centre assignment of ``points`` for every k (one Spark job).
-
-    ``n_parts``, the partition count of ``points`` (the batch function keeps
-    it), spares re-planning the query just to count partitions every round.
-    """
+                  features: str = "features", previous_by_k: dict | None = None) -> dict[int, ClusterStats]:
+    """Stats of the nearest-centre assignment of ``points`` for every k (one Spark job)."""
     fn = _partials_fn(features, dim, centres_by_k, previous_by_k)
     partials = points.select(features).mapInArrow(fn, _PARTIAL_SCHEMA)
-    return _collect_stats(partials, {k: len(c) for k, c in centres_by_k.items()}, dim, n_parts)
+    return _collect_stats(partials, {k: len(c) for k, c in centres_by_k.items()}, dim)
 
 
 def first_k_starts(points: DataFrame, ks: list[int], order_cols: list[str], features: str, dim: int) -> dict[int, np.ndarray]:
@@ -178,7 +167,7 @@ def first_k_starts(points: DataFrame, ks: list[int], order_cols: list[str], feat
     return {k: mat[:k].copy() for k in ks if k <= len(top)}
 
 
-def lloyd(points: DataFrame, starts: dict[int, np.ndarray], dim: int, max_iter: int = 20,
+def lloyd(points: DataFrame, starts: dict[int, np.ndarray], dim: int, max_iter: int | None = 20,
           features: str = "features", stop_early: bool = True, on_finished=None) -> dict[int, Fit]:
     """Lloyd's algorithm from given starts, for several k at once.
 
@@ -188,7 +177,7 @@ def lloyd(points: DataFrame, starts: dict[int, np.ndarray], dim: int, max_iter:
     previous one (the number of changed rows is counted exactly in the same
     pass); that pass already assigned every row to the final centres, so its
     sums are the final stats. k values still running after ``max_iter`` rounds
-    get one more pass for their final assignment. ``on_finished(fits)`` is
+    (None: no limit) get one more pass for their final assignment. ``on_finished(fits)`` is
     called with every group of k as soon as they are final.
     """
     current = {k: np.array(c, dtype=np.float64) for k, c in starts.items()}
@@ -196,18 +185,17 @@ def lloyd(points: DataFrame, starts: dict[int, np.ndarray], dim: int, max_iter:
     rounds = {k: 0 for k in current}
     done: dict[int, Fit] = {}
     running = set(current)
-    n_parts = points.rdd.getNumPartitions()
 
     def finish(batch: dict[int, Fit]) -> None:
         done.update(batch)
         if on_finished is not None and batch:
             on_finished(batch)
 
-    for _ in range(max_iter):
-        if not running:
-            break
+    passes = 0
+    while running and (max_iter is None or passes < max_iter):
+        passes += 1
         live = {k: current[k] for k in running}
-        stats = cluster_stats(points, live, dim, features, {k: previous[k] for k in running if k in previous}, n_parts)
+        stats = cluster_stats(points, live, dim, features, {k: previous[k] for k in running if k in previous})
         settled = {}
         for k in sorted(running):
             s = stats[k]
@@ -223,7 +211,7 @@ def lloyd(points: DataFrame, starts: dict[int, np.ndarray], dim: int, max_iter:
         running -= set(settled)
         finish(settled)
     if running:
-        final = cluster_stats(points, {k: current[k] for k in running}, dim, features, n_parts=n_parts)
+        final = cluster_stats(points, {k: current[k] for k in running}, dim, features)
         finish({k: Fit(k, current[k], rounds[k], final[k]) for k in sorted(running)})
     return {k: done[k] for k in sorted(done)}
 
@@ -247,18 +235,17 @@ def fit_first_k(points: DataFrame, ks: list[int], order_cols: list[str], dim: in
 
 
 def fit_mllib(points: DataFrame, k: int, dim: int, seed: int = 42, max_iter: int = 20,
-              features: str = "features", polish_rounds: int = 50) -> Fit:
+              features: str = "features") -> Fit:
     """K-means with Spark ML's k-means|| start, finished to a Lloyd fixed point.
 
     Spark ML may stop on its tolerance before the assignment settles; more
     Lloyd rounds from its centres make every row sit at its nearest centre and
     every centre the mean of its rows.
     """
-    return fit_mllib_many(points, {k: (k, seed)}, dim, features, max_iter, polish_rounds)[k]
+    return fit_mllib_many(points, {k: (k, seed)}, dim, features, max_iter)[k]
 
 
-def fit_mllib_many(points: DataFrame, specs: dict, dim: int, features: str = "features", mllib_rounds: int = 20,
-                   polish_rounds: int = 50) -> dict:
+def fit_mllib_many(points: DataFrame, specs: dict, dim: int, features: str = "features", mllib_rounds: int = 20) -> dict:
     """Several Spark ML K-means fits at once: ``specs`` maps a fit name to (k, seed).
 
     Each fit gets its k-means|| start and first rounds from Spark ML; then all
@@ -284,7 +271,7 @@ def fit_mllib_many(points: DataFrame, specs: dict, dim: int, features: str = "fe
         results = run_concurrently([lambda spec=specs[n]: start(spec) for n in names])
         starts = {n: r[0] for n, r in zip(names, results)}
         rounds = {n: r[1] for n, r in zip(names, results)}
-        fits = lloyd(data, starts, dim, polish_rounds, features)
+        fits = lloyd(data, starts, dim, None, features)
         for name, fit in fits.items():
             fit.meta["mllib_rounds"] = rounds[name]
         return fits

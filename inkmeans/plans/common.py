@@ -87,14 +87,16 @@ _FIT_MEMO_SIZE = 32
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
-    """(path, modification time, length) of every file under ``paths``, via the Hadoop FS."""
+    """(path, modification time, length) of every file at any depth under ``paths``, via the Hadoop FS."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = []
     for p in paths:
         hp = jvm.org.apache.hadoop.fs.Path(p)
         fs = hp.getFileSystem(conf)
-        for st in fs.listStatus(hp):
+        files = fs.listFiles(hp, True)
+        while files.hasNext():
+            st = files.next()
             out.append((st.getPath().toString(), st.getModificationTime(), st.getLen()))
     return (spark.sparkContext.applicationId, tuple(sorted(out)))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,10 +14,10 @@ from inkmeans.operators.silhouette import group_silhouette, pairwise_group_silho
 from inkmeans.operators.storage import Persisted
 from inkmeans.plans.common import (
     K_RANGE, LABEL_SETS, MAX_ROUNDS, SET_A, SET_B, SubsetFit, best_k, centres_frame, curated_split, baseline_fit,
-    train_subset, train_subset_fit,
+    input_fingerprint, train_subset, train_subset_fit,
 )
 from inkmeans.session import output_dir
-from inkmeans.sources.tables import read_embeddings, read_label_sets
+from inkmeans.sources.tables import SPLIT_TABLES, read_embeddings, read_label_sets, table_path
 
 
 def silhouettes(fitted: SubsetFit, key_cols: list[str] = ()) -> dict[int, float | None]:
@@ -258,11 +260,13 @@ def resume_k_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     All unfinished k advance together; each k is written as its own Parquet
     folder ``k=<k>`` the moment its fit settles (a committed write leaves a
     ``_SUCCESS`` marker, so a crash mid-write leaves only that k to redo). A
-    rerun lists the committed k and fits only the rest.
+    rerun lists the committed k and fits only the rest. Results are kept under a
+    fingerprint of the input files, so new or changed files start a new sweep.
     """
     ks = list(ks or K_RANGE)
     target = output_dir(spark, "resume_sweep", tables_dir, out_dir)
-    done = recorded_ks(spark, f"{target}/scores")
+    scores_dir = sweep_scores_dir(spark, tables_dir, target)
+    done = recorded_ks(spark, scores_dir)
     todo = [k for k in ks if k not in done]
     if todo:
         stored = Persisted(train_subset(spark, tables_dir, SET_A), DIM * 8)
@@ -274,18 +278,26 @@ def resume_k_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = N
                 row = [(fit.stats.n_clusters, fit.stats.cost, scores[k])]
                 spark.createDataFrame(row, "n_clusters int, cost double, silhouette double").coalesce(1).write.mode(
                     "overwrite"
-                ).parquet(f"{target}/scores/k={k}")
+                ).parquet(f"{scores_dir}/k={k}")
 
         try:
             fit_first_k(data, todo, ["image_id"], DIM, MAX_ROUNDS, persist=False, on_finished=record)
         finally:
             stored.release()
-    result = spark.read.parquet(f"{target}/scores")
+    if not recorded_ks(spark, scores_dir):
+        return spark.createDataFrame([], "k int, n_clusters int, cost double, silhouette double")
+    result = spark.read.parquet(scores_dir)
     return result.filter(F.col("k").isin(ks)).select(
         F.col("k").cast("int").alias("k"), "n_clusters", "cost", "silhouette"
     )
 
 
+def sweep_scores_dir(spark: SparkSession, tables_dir: str, target: str) -> str:
+    """Folder of the recorded sweep over the train table as it is now."""
+    files = input_fingerprint(spark, [table_path(tables_dir, SPLIT_TABLES["train"])])[1]
+    return f"{target}/scores/{hashlib.sha1(repr(files).encode()).hexdigest()[:16]}"
+
+
 def recorded_ks(spark: SparkSession, path: str) -> set[int]:
     """k values whose result folder holds a committed Parquet write."""
     jvm = spark.sparkContext._jvm

@@ -16,7 +16,8 @@ from inkmeans.functions.arrays import scatter_dense
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
 DECIMAL = r"[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)"
 # A whole stripped line: a label token, then INDEX:VALUE tokens, separated by runs of spaces or tabs.
-LINE = rf"^{DECIMAL}(?:[ \t]+[0-9]+:{DECIMAL})*$"
+# The possessive *+ keeps long lines from using the stack once per token.
+LINE = rf"^{DECIMAL}(?:[ \t]+[0-9]+:{DECIMAL})*+\z"
 
 
 def stripped(line: Column) -> Column:

@@ -82,3 +82,14 @@ def test_crafted_lines(spark, tmp_path):
     assert q == {6, 7, 8, 9, 10, 11, 12, 14}
     report = lines.digit_lines_report(spark, str(folder)).first()
     assert (report["n_lines"], report["n_skipped"], report["n_parsed"], report["n_quarantined"]) == (14, 2, 4, 8)
+
+
+def test_long_lines_parse_or_are_quarantined(spark):
+    from inkmeans.sources.lines import classify_lines
+
+    # Made-up lines: every pixel lit, and far more tokens than an image has pixels.
+    full = "7 " + " ".join(f"{i}:{i % 256}" for i in range(1, 785))
+    rows = [("f", 1, full), ("f", 2, "7 " + " ".join(f"{i}:1" for i in range(1, 20001))), ("f", 3, "7 1:2\n")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    status = {r["line_no"]: r["status"] for r in classify_lines(lines).collect()}
+    assert status == {1: "parsed", 2: "quarantined", 3: "quarantined"}

@@ -70,8 +70,9 @@ def test_label_set_without_images_gives_no_rows(spark, sf001, tmp_path):
     import shutil
 
     tables = tmp_path / "tables"
-    shutil.copytree(sf001, tables)
-    (tables / "label_sets.parquet").unlink()
+    tables.mkdir()
+    shutil.copyfile(f"{sf001}/train_digits.parquet", tables / "train_digits.parquet")
+    shutil.copyfile(f"{sf001}/test_digits.parquet", tables / "test_digits.parquet")
     spark.createDataFrame([("none", 42)], "set_name string, label int").write.parquet(str(tables / "label_sets.parquet"))
     rows = fits.cluster_each_label_set(spark, str(tables), out_dir=str(tmp_path / "o")).collect()
     assert rows == []

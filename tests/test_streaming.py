@@ -64,15 +64,15 @@ def test_stream_assignments_equal_batch(spark, sf001, tmp_path):
     deliver(tables, chunks, 1)
     out = str(tmp_path / "assign")
     jobs.stream_assign_clusters(spark, tables, out_dir=out).count()
+    first = interpret.baseline_fit(spark, tables)
+    first.release()
     deliver(tables, chunks, 3, start=1)
     streamed = {r["image_id"]: (r["label"], r["cluster"], round(r["sq_dist"], 6))
                 for r in jobs.stream_assign_clusters(spark, tables, out_dir=out).collect()}
-    fitted = interpret.baseline_fit(spark, sf001)
-    fitted.release()
     test = explore.curated_split(spark, sf001, "test")
     from inkmeans.operators.kmeans import assign_rows
     batch = {r["image_id"]: (r["label"], r["cluster"], round(r["sq_dist"], 6))
-             for r in assign_rows(test, fitted.fits, ["image_id", "label"], 784).collect()}
+             for r in assign_rows(test, first.fits, ["image_id", "label"], 784).collect()}
     assert streamed == batch
     counts = jobs.stream_cluster_counts_daily(spark, tables, out_dir=out).collect()
     assert sum(r["n"] for r in counts) == len(batch)
@@ -82,7 +82,7 @@ def test_resume_sweep_refits_only_missing_k(spark, sf001, tmp_path):
     out = str(tmp_path / "resume")
     first = fits.resume_k_sweep(spark, sf001, out_dir=out, ks=[2, 3, 4])
     assert sorted(r["k"] for r in first.collect()) == [2, 3, 4]
-    assert fits.recorded_ks(spark, f"{out}/scores") == {2, 3, 4}
+    assert fits.recorded_ks(spark, fits.sweep_scores_dir(spark, sf001, out)) == {2, 3, 4}
     full = {r["k"]: r for r in fits.resume_k_sweep(spark, sf001, out_dir=out).collect()}
     direct = {r["k"]: r for r in fits.sweep_k(spark, sf001).collect()}
     assert sorted(full) == sorted(direct) == list(range(2, 11))
