@@ -69,6 +69,24 @@ def densify_valid(valid: DataFrame) -> DataFrame:
     return valid.mapInArrow(_densify_batches, out_schema)
 
 
+def _valid_sparse(kept: DataFrame, labels=None, extra=()) -> DataFrame:
+    valid = kept.filter(F.col("reason").isNull()).select(
+        "image_id", "split", clean_label(F.col("label")).alias("label"),
+        F.struct(F.col("features.indices").alias("indices"), F.col("features.values").alias("values")).alias("features"),
+        "writer_id", "scanned_at", *extra,
+    )
+    return valid if labels is None else valid.filter(F.col("label").isin(sorted({int(x) for x in labels})))
+
+
+def sparse_images(delivered: DataFrame, labels=None) -> DataFrame:
+    """Curated images with their vectors left sparse, as (indices, values) in ``features``.
+
+    For jobs that need labels or lit pixels only: nothing leaves the JVM, and
+    columns a job doesn't use are dropped by the optimizer.
+    """
+    return _valid_sparse(with_reason(keep_latest(delivered)), labels)
+
+
 def curate_images(delivered: DataFrame, keep_columns: list[str] | None = None,
                   labels=None) -> tuple[DataFrame, DataFrame]:
     """Curated dense images and quarantined kept rows from delivered rows.
@@ -83,12 +101,5 @@ def curate_images(delivered: DataFrame, keep_columns: list[str] | None = None,
     extra = list(keep_columns or [])
     kept = with_reason(keep_latest(delivered))
     quarantine = kept.filter(F.col("reason").isNotNull())
-    valid = kept.filter(F.col("reason").isNull()).select(
-        "image_id", "split", clean_label(F.col("label")).alias("label"),
-        F.struct(F.col("features.indices").alias("indices"), F.col("features.values").alias("values")).alias("features"),
-        "writer_id", "scanned_at", *extra,
-    )
-    if labels is not None:
-        valid = valid.filter(F.col("label").isin(sorted({int(x) for x in labels})))
-    curated = densify_valid(valid).select(*CURATED_COLUMNS, *extra)
+    curated = densify_valid(_valid_sparse(kept, labels, extra)).select(*CURATED_COLUMNS, *extra)
     return curated, quarantine

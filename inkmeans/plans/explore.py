@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkmeans import DIM, GRID_WIDTH
 from inkmeans.functions.vectors import REASONS, clean_label, first_nonzero, sparse_reason, vector_nonzero, vector_sum
-from inkmeans.operators.curate import CURATED_COLUMNS, curate_images, keep_latest
-from inkmeans.plans.common import SET_A, SET_B, curated_images, curated_split
+from inkmeans.operators.curate import CURATED_COLUMNS, curate_images, densify_valid, keep_latest, sparse_images
+from inkmeans.operators.storage import Persisted
+from inkmeans.plans.common import SET_A, SET_B, curated_split
 from inkmeans.session import output_dir
-from inkmeans.sources.tables import read_both_splits, read_writers
+from inkmeans.sources.tables import read_both_splits, read_digits, read_writers
 
 
 # ---------------------------------------------------------------- curation
@@ -106,12 +111,12 @@ def profile_rows(delivered: DataFrame) -> DataFrame:
 
 def filter_labels_01(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set a: curated train images of classes 0 and 1."""
-    return curated_split(spark, tables_dir, "train", labels=SET_A).select("image_id", "label")
+    return sparse_images(read_digits(spark, tables_dir, "train"), SET_A).select("image_id", "label")
 
 
 def filter_labels_0871(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set b: curated train images of classes 0, 8, 7 and 1, taken from the full table."""
-    return curated_split(spark, tables_dir, "train", labels=SET_B).select("image_id", "label")
+    return sparse_images(read_digits(spark, tables_dir, "train"), SET_B).select("image_id", "label")
 
 
 def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,29 +129,25 @@ def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_digits(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The n curated train images with the smallest ids, with an ink summary."""
-    return (
-        curated_split(spark, tables_dir, "train")
-        .orderBy("image_id")
-        .limit(n)
-        .select(
-            "image_id", "label",
-            vector_nonzero(F.col("features")).alias("n_nonzero"),
-            vector_sum(F.col("features")).alias("ink"),
-            first_nonzero(F.col("features")).alias("first_value"),
-        )
+    first = sparse_images(read_digits(spark, tables_dir, "train")).orderBy("image_id").limit(n)
+    return densify_valid(first).select(
+        "image_id", "label",
+        vector_nonzero(F.col("features")).alias("n_nonzero"),
+        vector_sum(F.col("features")).alias("ink"),
+        first_nonzero(F.col("features")).alias("first_value"),
     )
 
 
 def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated images per class over both splits, null label included, with shares."""
-    counts = curated_images(spark, tables_dir).groupBy("label").count()
+    counts = sparse_images(read_both_splits(spark, tables_dir)).groupBy("label").count()
     total = counts.select(F.sum("count")).scalar()
     return counts.select("label", F.col("count").alias("n"), (F.col("count") / total).alias("share"))
 
 
 def class_balance_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class make-up of each split next to the same class's share in the other split."""
-    counts = curated_images(spark, tables_dir).groupBy("split", "label").count()
+    counts = sparse_images(read_both_splits(spark, tables_dir)).groupBy("split", "label").count()
     shares = counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("split")))
     other = shares.select(
         F.when(F.col("split") == "train", "test").otherwise("train").alias("split"),
@@ -165,44 +166,64 @@ def _balance(shares: DataFrame, other: DataFrame) -> DataFrame:
     )
 
 
-def _pixel_aggregates(images: DataFrame, group_cols: list[str], *aggs) -> DataFrame:
-    """Aggregates of every pixel position per group: one row per (group..., pos).
+def pixel_stats(images: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Statistics of every pixel position per group of sparse ``images``: one row per (group..., pos).
 
-    Images are exploded into (pos, value) inside each task and partially
-    aggregated there, so the shuffle carries groups x 784 partial rows per
-    task, never pixels. Means are exact sums over counts.
+    Columns: pos, n (images of the group), n_lit, mean, std, low and high. Only
+    lit pixels are exploded, each image adding one row at position -1 to be
+    counted by; the zeros follow from the number of images. Rows are combined
+    inside each task, so the shuffle carries at most 785 rows per group and task.
     """
-    pixels = images.select(*group_cols, F.posexplode("features").alias("pos", "v"))
-    return pixels.groupBy(*group_cols, "pos").agg(*aggs)
+    lit = F.filter(F.arrays_zip(F.col("features.indices").alias("pos"), F.col("features.values").alias("v")),
+                   lambda p: p["v"] != 0.0)
+    marker = F.array(F.struct(F.lit(-1).alias("pos"), F.lit(0.0).alias("v")))
+    per_pos = (
+        images.select(*group_cols, F.explode(F.concat(marker, lit)).alias("p")).groupBy(*group_cols, "p.pos")
+        .agg(F.count("*").alias("n"), F.sum("p.v").alias("total"), F.var_pop("p.v").alias("var"),
+             F.min("p.v").alias("low"), F.max("p.v").alias("high"))
+    )
+    grids = per_pos.groupBy(*group_cols).agg(
+        F.max(F.when(F.col("pos") == -1, F.col("n"))).alias("n"),
+        F.map_from_entries(F.collect_list(F.struct("pos", F.struct("n", "total", "var", "low", "high")))).alias("lit"),
+    ).filter("n is not null")
+    rows = grids.select(*group_cols, "n", "lit", F.explode(F.sequence(F.lit(0), F.lit(DIM - 1))).alias("pos")).select(
+        *group_cols, "pos", "n", F.try_element_at("lit", "pos").alias("s"))
+    n_lit = F.coalesce("s.n", F.lit(0))
+    dark = F.col("n") - n_lit
+    # Squared deviations of the lit pixels, plus those between lit pixels and zeros.
+    spread = F.coalesce(F.col("s.var") * n_lit + F.col("s.total") ** 2 / n_lit * dark / F.col("n"), F.lit(0.0))
+    return rows.select(
+        *group_cols, "pos", "n", n_lit.alias("n_lit"),
+        (F.coalesce("s.total", F.lit(0.0)) / F.col("n")).alias("mean"),
+        F.when(F.col("n") > 1, F.sqrt(spread / (F.col("n") - 1))).alias("std"),
+        F.when(dark > 0, 0.0).otherwise(F.col("s.low")).alias("low"), F.coalesce("s.high", F.lit(0.0)).alias("high"),
+    )
 
 
 def feature_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, sample std, min, max and non-zero count of every pixel position over curated train images."""
-    train = curated_split(spark, tables_dir, "train")
-    stats = _pixel_aggregates(
-        train, [],
-        F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"), F.min("v").alias("min_value"),
-        F.max("v").alias("max_value"), F.count_if(F.col("v") != 0.0).alias("n_nonzero"),
+    return pixel_stats(sparse_images(read_digits(spark, tables_dir, "train")), []).select(
+        "pos", "mean", "std", F.col("low").alias("min_value"), F.col("high").alias("max_value"),
+        F.col("n_lit").alias("n_nonzero"),
     )
-    return stats.select(F.col("pos").cast("int").alias("pos"), "mean", "std", "min_value", "max_value", "n_nonzero")
 
 
 def class_mean_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean image of every class as a 28 x 28 grid."""
-    train = curated_split(spark, tables_dir, "train").filter(F.col("label").isNotNull())
-    means = _pixel_aggregates(train, ["label"], F.avg("v").alias("value"), F.count("*").alias("n"))
-    return means.select(
+    train = sparse_images(read_digits(spark, tables_dir, "train")).filter(F.col("label").isNotNull())
+    return pixel_stats(train, ["label"]).select(
         "label",
         (F.col("pos") / GRID_WIDTH).cast("int").alias("grid_row"),
         (F.col("pos") % GRID_WIDTH).cast("int").alias("grid_col"),
-        "value", "n",
+        F.col("mean").alias("value"), "n",
     )
 
 
 def ink_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ink (sum of intensities / 255) and lit pixels per image, averaged per split and class."""
-    imgs = curated_images(spark, tables_dir).select(
-        "split", "label", vector_sum(F.col("features")).alias("ink"), vector_nonzero(F.col("features")).alias("nnz")
+    imgs = sparse_images(read_both_splits(spark, tables_dir)).select(
+        "split", "label", vector_sum(F.col("features.values")).alias("ink"),
+        vector_nonzero(F.col("features.values")).alias("nnz"),
     )
     return imgs.groupBy("split", "label").agg(
         F.count("*").alias("n"),
@@ -218,10 +239,10 @@ def pixel_intensity_histogram(spark: SparkSession, tables_dir: str, width: float
     Only non-zero pixels are exploded; the zeros of each image are added to
     bucket 0 from its non-zero count, so the shuffle carries no zero pixels.
     """
-    train = curated_split(spark, tables_dir, "train").select(
-        "label", "features", vector_nonzero(F.col("features")).alias("nnz")
+    train = sparse_images(read_digits(spark, tables_dir, "train")).select(
+        "label", F.col("features.values").alias("pixels"), vector_nonzero(F.col("features.values")).alias("nnz")
     )
-    lit_pixels = train.select("label", F.explode(F.filter("features", lambda v: v != 0.0)).alias("v")).select(
+    lit_pixels = train.select("label", F.explode(F.filter("pixels", lambda v: v != 0.0)).alias("v")).select(
         "label", F.least(F.floor(F.col("v") / width), F.lit(int(255 // width))).cast("int").alias("bucket")
     ).groupBy("label", "bucket").agg(F.count("*").alias("n_pixels"))
     zeros = train.groupBy("label").agg(
@@ -238,25 +259,41 @@ def pixel_intensity_histogram(spark: SparkSession, tables_dir: str, width: float
 
 def split_feature_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and lit share of every pixel position in train versus test."""
-    return _split_shift(curated_images(spark, tables_dir))
-
-
-def _split_shift(images: DataFrame) -> DataFrame:
-    pixels = images.select("split", F.posexplode("features").alias("pos", "v"))
-    is_train = F.col("split") == "train"
-    lit = F.when(F.col("v") != 0.0, 1.0).otherwise(0.0)
-    stats = pixels.groupBy("pos").agg(
-        F.avg(F.when(is_train, F.col("v"))).alias("mean_train"),
-        F.avg(F.when(~is_train, F.col("v"))).alias("mean_test"),
-        F.avg(F.when(is_train, lit)).alias("nonzero_train"),
-        F.avg(F.when(~is_train, lit)).alias("nonzero_test"),
+    stats = pixel_stats(sparse_images(read_both_splits(spark, tables_dir)), ["split"])
+
+    def of(split: str, value: Column) -> Column:
+        return F.max(F.when(F.col("split") == split, value))
+
+    lit_share = F.col("n_lit") / F.col("n")
+    shifts = stats.groupBy("pos").agg(
+        of("train", F.col("mean")).alias("mean_train"), of("test", F.col("mean")).alias("mean_test"),
+        of("train", lit_share).alias("nonzero_train"), of("test", lit_share).alias("nonzero_test"),
     )
-    return stats.select(
-        F.col("pos").cast("int").alias("pos"), "mean_train", "mean_test",
-        (F.col("mean_test") - F.col("mean_train")).alias("diff"), "nonzero_train", "nonzero_test",
+    return shifts.select(
+        "pos", "mean_train", "mean_test", (F.col("mean_test") - F.col("mean_train")).alias("diff"),
+        "nonzero_train", "nonzero_test",
     )
 
 
+def pca_explained_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of pixel variance that the first n principal axes of curated train images capture, n = 1..784.
+
+    Null in every row if the images don't vary; no images give no rows.
+    """
+    train = curated_split(spark, tables_dir, "train").select(array_to_vector("features").alias("features"))
+    images = Persisted(train, DIM * 8)
+    try:
+        n = images.rows
+        shares = PCA(k=DIM, inputCol="features").fit(images.view).explainedVariance.toArray() if n > 1 else [math.nan] * DIM
+    finally:
+        images.release()
+    total, rows = 0.0, []
+    for axis, share in enumerate(shares if n else [], 1):
+        total += float(share)
+        rows.append((axis, None if math.isnan(total) else min(total, 1.0)))
+    return spark.createDataFrame(rows, "n_axes int, cumulative_share double")
+
+
 def approx_feature_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 1000) -> DataFrame:
     """Approximate quartiles of every pixel position (rank error about 1/accuracy of the rows)."""
     train = curated_split(spark, tables_dir, "train")
@@ -271,7 +308,7 @@ def approx_feature_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
 
 def writer_contribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated images per writer and split, and whether the writer is on file."""
-    per_writer = curated_images(spark, tables_dir).groupBy("writer_id").agg(
+    per_writer = sparse_images(read_both_splits(spark, tables_dir)).groupBy("writer_id").agg(
         F.count_if(F.col("split") == "train").alias("n_train"),
         F.count_if(F.col("split") == "test").alias("n_test"),
         F.count("*").alias("n"),

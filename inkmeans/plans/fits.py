@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkmeans import DIM
 from inkmeans.functions.vectors import is_finite_vector
-from inkmeans.operators.kmeans import assign_rows, fit_first_k
+from inkmeans.operators.kmeans import assign_rows, cluster_stats, fit_first_k
 from inkmeans.operators.silhouette import group_silhouette, pairwise_group_silhouettes
 from inkmeans.operators.storage import Persisted
 from inkmeans.plans.common import (
@@ -19,6 +20,8 @@ from inkmeans.plans.common import (
 from inkmeans.session import output_dir
 from inkmeans.sources.tables import SPLIT_TABLES, read_embeddings, read_label_sets, table_path
 
+HOLDOUT_SCHEMA = "k int, n_clusters int, test_silhouette double, train_silhouette double, chosen boolean"
+
 
 def silhouettes(fitted: SubsetFit, key_cols: list[str] = ()) -> dict[int, float | None]:
     """Mean row silhouette of the final assignment of every fitted k (one Spark job)."""
@@ -56,6 +59,31 @@ def sweep_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "k int, n_clusters int, cost double, silhouette double")
 
 
+def sweep_k_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each k's train-fitted centres of set a scored on the test images of its classes.
+
+    ``chosen`` marks the k that the train silhouettes pick; test images move no
+    centre and have no say in the choice.
+    """
+    fitted = train_subset_fit(spark, tables_dir, SET_A, K_RANGE)
+    try:
+        train_scores = silhouettes(fitted)
+    finally:
+        fitted.release()
+    if not fitted.fits:
+        return spark.createDataFrame([], HOLDOUT_SCHEMA)
+    test = Persisted(curated_split(spark, tables_dir, "test", labels=SET_A), DIM * 8)
+    try:
+        stats = cluster_stats(test.view, {k: fit.centres for k, fit in fitted.fits.items()}, DIM)
+        held = {k: replace(fit, stats=stats[k]) for k, fit in fitted.fits.items()}
+        test_scores = silhouettes(SubsetFit(test.view, held))
+    finally:
+        test.release()
+    chosen = best_k(train_scores)
+    rows = [(k, stats[k].n_clusters, test_scores[k], train_scores[k], k == chosen) for k in sorted(held)]
+    return spark.createDataFrame(rows, HOLDOUT_SCHEMA)
+
+
 def best_k_per_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For set a and set b: the k in 2..10 with the highest silhouette, and its cost."""
     out = []

@@ -236,17 +236,22 @@ def holdout_purity(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("agrees", F.coalesce("agrees", F.lit(False)))
 
 
+def _with_writer_group(spark: SparkSession, tables_dir: str, per_writer: DataFrame) -> DataFrame:
+    """Adds ``writer_group`` to rows totalled per writer; unknown writers and groups share 'unknown'.
+
+    Images are totalled before this join, so a writer of very many images
+    is one row in it.
+    """
+    writers = read_writers(spark, tables_dir).select("writer_id", F.lower(F.trim("writer_group")).alias("grp"))
+    return per_writer.join(writers, "writer_id", "left").withColumn("writer_group", F.coalesce("grp", F.lit("unknown")))
+
+
 def writer_cluster_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How writer groups spread over the baseline fit's clusters."""
-    rows = baseline_rows(spark, tables_dir, keep=["writer_id"])
-    writers = read_writers(spark, tables_dir).select(
-        "writer_id", F.lower(F.trim("writer_group")).alias("grp")
-    )
-    joined = rows.join(writers, "writer_id", "left").withColumn(
-        "writer_group", F.coalesce(F.col("grp"), F.lit("unknown"))
-    )
-    counts = joined.groupBy("cluster", "writer_group").agg(
-        F.count("*").alias("n"), F.count_distinct("writer_id").alias("n_writers")
+    per_writer = baseline_rows(spark, tables_dir, keep=["writer_id"]).groupBy("cluster", "writer_id").agg(
+        F.count("*").alias("n_images"))
+    counts = _with_writer_group(spark, tables_dir, per_writer).groupBy("cluster", "writer_group").agg(
+        F.sum("n_images").alias("n"), F.count("writer_id").alias("n_writers")
     )
     return counts.select(
         "cluster", "writer_group", "n",
@@ -255,6 +260,15 @@ def writer_cluster_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def silhouette_by_writer_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean silhouette of each writer group's images within the baseline fit."""
+    rows = baseline_rows(spark, tables_dir, keep=["writer_id"], with_silhouette=True)
+    per_writer = rows.groupBy("writer_id").agg(F.count("*").alias("n_images"), F.sum("silhouette").alias("total"))
+    return _with_writer_group(spark, tables_dir, per_writer).groupBy("writer_group").agg(
+        F.sum("n_images").alias("n"), (F.sum("total") / F.sum("n_images")).alias("mean_silhouette")
+    )
+
+
 def cluster_drift_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each cluster of the baseline fit among set b images scanned in each ISO week."""
     rows = baseline_rows(spark, tables_dir, keep=["scanned_at"])

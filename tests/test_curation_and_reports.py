@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkmeans.plans import duplicates, explore, lines
+from inkmeans.plans.common import curated_images
 from sql_compare import assert_same
 
 EXPLORE_JOBS = [
@@ -45,7 +46,7 @@ def test_approx_near_duplicates_keeps_most_pairs(spark, odd):
 
 
 def test_approx_distinct_within_two_percent(spark, odd):
-    exact = {r[0]: r[1] for r in explore.curated_images(spark, odd).groupBy("split").agg(
+    exact = {r[0]: r[1] for r in curated_images(spark, odd).groupBy("split").agg(
         F.count_distinct("features")).collect()}
     for r in duplicates.approx_distinct_images(spark, odd).collect():
         assert abs(r["n_distinct"] - exact[r["split"]]) <= 0.02 * exact[r["split"]]

@@ -129,3 +129,47 @@ def test_late_rows_behind_the_watermark_are_dropped(spark, tmp_path):
     assert (9, 3) not in got
     assert got[(11, 3)] == 1
     assert got[(10, 3)] == 1 and got[(12, 3)] == 1 and got[(12, 4)] == 2
+
+
+def test_late_rows_within_one_file_are_dropped(spark, sf001, tmp_path):
+    import pandas as pd
+
+    rows = pq.read_table(os.path.join(sf001, "train_digits.parquet"), columns=["scanned_at", "loaded_at"]).to_pandas()
+    on_time = 0
+    for scanned, loaded in zip(rows.scanned_at, rows.loaded_at):
+        seen = rows.scanned_at[rows.loaded_at < loaded].max()
+        on_time += not (pd.notna(seen) and scanned < seen - pd.Timedelta(hours=2))
+    counts = jobs.stream_late_drop_counts(spark, sf001, out_dir=str(tmp_path / "late")).collect()
+    assert sum(r["n_rows"] for r in counts) == on_time < len(rows)
+
+
+def test_older_months_weigh_less_in_streamed_centres(spark, sf001, tmp_path):
+    import plain_impl as R
+
+    model = jobs.stream_kmeans(spark, sf001, out_dir=str(tmp_path / "km")).collect()
+    curated, _ = R.curate(sf001)
+    kept = R.kept_rows(R.load_delivered(sf001))
+    months = kept[kept.split == "train"].set_index("image_id").loaded_at.dt.strftime("%Y-%m")
+    images = curated[(curated.split == "train") & curated.label.isin([0, 1, 7, 8])]
+    per_month = months[images.image_id].value_counts().sort_index()
+    expected = 0.0
+    for n in per_month:
+        expected = expected / 2 + n
+    assert len(per_month) > 1
+    assert sum(r["weight"] for r in model) == pytest.approx(expected)
+    assert all(0 <= min(r["centre"]) and max(r["centre"]) <= 255 for r in model)
+
+
+def test_replayed_batch_changes_nothing(spark, odd, tmp_path):
+    from inkmeans.sources.tables import read_digits
+    from inkmeans.streaming.upsert import quarantine_from_winners, read_winners, write_winners
+
+    path = str(tmp_path / "winners")
+    for batch_id, split in ((0, "train"), (1, "test"), (1, "test")):
+        write_winners(read_digits(spark, odd, split), batch_id, path)
+    winners = read_winners(spark, path)
+    assert winners.count() == winners.select("split", "image_id").distinct().count()
+    reasons = {(r["split"], r["reason"]): r["count"]
+               for r in quarantine_from_winners(winners).groupBy("split", "reason").count().collect()}
+    report = explore.invalid_vector_report(spark, odd).collect()
+    assert reasons == {(r["split"], r["reason"]): r["n"] for r in report}
