@@ -117,3 +117,60 @@ def test_holdout_purity_agrees_with_its_parts(spark, sf001):
         assert r["test_purity"] == pytest.approx(top / r["n_test"])
         assert r["train_majority_label"] == train_major.get(c)
         assert r["agrees"] == (train_major.get(c) == r["test_majority_label"])
+
+
+def test_baseline_centres_and_cost(spark, sf001, expected):
+    exp, centres, _ = expected
+    rows = {r["cluster"]: r for r in fits.fit_kmeans_first_k(spark, sf001).collect()}
+    assert sorted(rows) == [0, 1, 2, 3]
+    for j, r in rows.items():
+        assert r["n"] == (exp.cluster == j).sum()
+        assert r["centre"] == pytest.approx(centres[j], rel=1e-9, abs=1e-9)
+    cost = fits.cluster_cost(spark, sf001).first()
+    assert (cost["k"], cost["n"]) == (4, len(exp))
+    assert cost["cost"] == pytest.approx(exp.sq_dist.sum(), rel=1e-9)
+    assert cost["mean_cost"] == pytest.approx(exp.sq_dist.mean(), rel=1e-9)
+
+
+def test_misassigned_images_leave_the_majority(spark, sf001, expected):
+    exp, _, _ = expected
+    majority = {c: min(n.index[n == n.max()]) for c, n in
+                ((c, g.label.value_counts()) for c, g in exp.groupby("cluster"))}
+    wanted = {(r.image_id, r.label, r.cluster, majority[r.cluster]) for r in exp.itertuples()
+              if r.label != majority[r.cluster]}
+    got = interpret.misassigned_images(spark, sf001).select("image_id", "label", "cluster", "majority_label").collect()
+    assert len(got) == len(wanted)
+    assert set(map(tuple, got)) == wanted
+
+
+def test_agreement_counts_pairs_of_images(spark, sf001, expected):
+    exp, _, _ = expected
+    cluster, label = exp.cluster.to_numpy(), exp.label.to_numpy()
+    upper = np.triu_indices(len(exp), 1)
+    same_c, same_l = (cluster[:, None] == cluster)[upper], (label[:, None] == label)[upper]
+    by_chance = same_c.sum() * same_l.sum() / len(same_c)
+    rand = ((same_c & same_l).sum() - by_chance) / ((same_c.sum() + same_l.sum()) / 2 - by_chance)
+    got = interpret.cluster_label_agreement(spark, sf001).first()
+    assert got["n"] == len(exp)
+    assert got["adjusted_rand"] == pytest.approx(rand, rel=1e-9)
+
+
+def test_elbow_and_best_k_follow_plain_fits(spark, sf001):
+    cur, _ = R.curate(sf001)
+    scores = {}
+    for name, labels in (("a", [0, 1]), ("b", [0, 1, 7, 8])):
+        rows = cur[(cur.split == "train") & cur.label.isin(labels)]
+        x = np.stack(rows.features.values)
+        for k in range(2, 11):
+            _, assign, dist = R.lloyd_first_k(x, rows.image_id.values, k)
+            scores[name, k] = R.silhouette(x, assign)[0], dist.sum()
+    elbow = {r["k"]: r for r in fits.elbow_curve(spark, sf001).collect()}
+    assert sorted(elbow) == list(range(2, 11)) and elbow[2]["drop"] is None
+    for k, r in elbow.items():
+        assert r["cost"] == pytest.approx(scores["b", k][1], rel=1e-9)
+        if k > 2:
+            assert r["drop"] == pytest.approx(1 - scores["b", k][1] / scores["b", k - 1][1], rel=1e-6, abs=1e-9)
+    for r in fits.best_k_per_set(spark, sf001).collect():
+        best = max(range(2, 11), key=lambda k: scores[r["set_name"], k][0])
+        assert r["k"] == best
+        assert r["silhouette"] == pytest.approx(scores[r["set_name"], best][0], rel=1e-9)
