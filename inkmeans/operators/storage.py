@@ -18,6 +18,21 @@ def _fs_path(spark, path: str):
     return hp, hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def write_once(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet under ``spark.checkpoint.dir`` and read back; only cached where that is unset.
+
+    For inputs of a lazy result that reads them several times. The files stay
+    as long as the checkpoint folder does, since the result may run at any time.
+    """
+    spark = df.sparkSession
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{base.rstrip('/')}/inkmeans/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class Persisted:
     """An input of an iterative job, written once and cached, with partitions sized to its rows.
 
