@@ -1,5 +1,6 @@
 """Curation, exploration, line parsing and duplicate jobs against their DuckDB statements."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,19 @@ def test_approx_near_duplicates_keeps_most_pairs(spark, odd):
     assert all(abs(approx[p] - exact[p]) < 1e-9 for p in approx)
 
 
+def test_principal_axes_capture_most_variance(spark):
+    rng = np.random.default_rng(5)
+    x = np.zeros((60, 784))
+    x[:, :40] = rng.integers(0, 256, (60, 40)) * np.linspace(1.0, 0.1, 40)
+    rows = [((list(range(784)), row.tolist()),) for row in x]
+    schema = "features struct<indices: array<int>, values: array<double>>"
+    axes = duplicates.principal_axes(spark.createDataFrame(rows, schema).repartition(3), 6)
+    assert np.allclose(axes.T @ axes, np.eye(6))
+    best = np.linalg.eigvalsh(np.cov(x.T, bias=True))[::-1][:6]
+    assert np.allclose((x @ axes).var(axis=0), best)
+    assert duplicates.principal_axes(spark.createDataFrame([], schema), 6).shape == (784, 6)
+
+
 def test_approx_distinct_within_two_percent(spark, odd):
     exact = {r[0]: r[1] for r in curated_images(spark, odd).groupBy("split").agg(
         F.count_distinct("features")).collect()}

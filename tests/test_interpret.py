@@ -174,3 +174,32 @@ def test_elbow_and_best_k_follow_plain_fits(spark, sf001):
         best = max(range(2, 11), key=lambda k: scores[r["set_name"], k][0])
         assert r["k"] == best
         assert r["silhouette"] == pytest.approx(scores[r["set_name"], best][0], rel=1e-9)
+
+
+def test_silhouette_by_label(spark, sf001, expected):
+    exp, _, _ = expected
+    got = {r["label"]: r for r in interpret.silhouette_by_label(spark, sf001).collect()}
+    assert set(got) == set(exp.label)
+    for label, grp in exp.groupby("label"):
+        assert (got[label]["n"], got[label]["n_clusters"]) == (len(grp), grp.cluster.nunique())
+        assert got[label]["mean_silhouette"] == pytest.approx(grp.s.mean(), rel=1e-9, abs=1e-12)
+        assert got[label]["share_positive"] == pytest.approx((grp.s > 0).mean())
+
+
+def test_silhouettes_of_true_classes(spark, sf001):
+    cur, _ = R.curate(sf001)
+    train = cur[(cur.split == "train") & cur.label.notna()]
+
+    def score(labels):
+        rows = train[train.label.isin(labels)]
+        return len(rows), R.silhouette(np.stack(rows.features.values), rows.label.values.astype(int))[0]
+
+    for r in fits.label_silhouette(spark, sf001).collect():
+        n, mean = score({"a": [0, 1], "b": [0, 1, 7, 8]}[r["set_name"]])
+        assert (r["n"], r["silhouette"]) == (n, pytest.approx(mean, rel=1e-9, abs=1e-12))
+    pairs = fits.class_pair_silhouette(spark, sf001).collect()
+    assert len(pairs) == 45
+    for r in pairs:
+        n, mean = score([r["label_1"], r["label_2"]])
+        assert (r["n"], r["silhouette"]) == (n, pytest.approx(mean, rel=1e-9, abs=1e-12))
+        assert r["rank"] == 1 + sum(other["silhouette"] > r["silhouette"] for other in pairs)
