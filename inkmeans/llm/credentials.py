@@ -12,6 +12,19 @@ from pyspark.sql import functions as F
 
 from inkmeans.llm.tables import read_documents, stored
 
+# White space, or a line end written out as in JSON.
+BREAK = r"(?:\s|\\[nr])"
+KEY_END = "-----END [A-Z ]*PRIVATE KEY-----"
+# A private key reaches to its END line. Without one it ends with its base64 text: long runs, and shorter
+# ones that end their line.
+PRIVATE_KEY = (
+    "-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    rf"([^-]*+(?:-(?!----)[^-]*+)*+(?={KEY_END})"
+    rf"|(?:{BREAK}*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    rf"(?:{BREAK}*+(?:[A-Za-z0-9+/]{{40,}}+|[A-Za-z0-9+/]++(?==+\s|=*(?:[\r\n\\\"'<]|\z))))*+={{0,2}})"
+    rf"(?:{KEY_END})?"
+)
+
 # Kinds in the order in which spans that start together are listed: (kind, regular expression, group with
 # the secret itself, its least length, text that a document with such a secret must contain or None).
 # assign, access and hex are the base kinds.
@@ -20,7 +33,7 @@ KINDS: list[tuple[str, str, int, int, str | None]] = [
      2, 6, None),
     ("access", r"AKIA[A-Z0-9]+", 0, 20, "AKIA"),
     ("hex", r"[0-9a-f]{24,}", 0, 24, None),
-    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1, "PRIVATE KEY-----"),
+    ("private_key", PRIVATE_KEY, 1, 0, "PRIVATE KEY-----"),
     ("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 0, 1, "eyJ"),
 ]
 BASE_KINDS = ("assign", "access", "hex")
@@ -49,6 +62,8 @@ def _placed(rank: int) -> Column:
         start = acc["at"] + F.length(x["gap"])
         end = start + F.coalesce(F.length(x["match"]), F.lit(0))
         value = F.regexp_extract(x["match"], pattern, group)
+        if kind == "private_key":  # copies of one key may be wrapped differently
+            value = F.regexp_replace(value, BREAK, "")
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"),
                         F.sha2(value, 256).alias("value_hash"))
         spans = F.when(F.length(value) >= least, F.array_append(acc["spans"], span)).otherwise(acc["spans"])
