@@ -1,8 +1,9 @@
 """Credentials in texts, told apart by how many owners hold the same one.
 
 A key that appears under many owners is an example that was copied around. One
-that only a single owner has looks live. Candidates are therefore hashed and
-counted over the whole corpus by distinct repositories and owners.
+that only a single owner has looks live, unless that owner holds it in very many
+repositories. Candidates are therefore hashed and counted over the whole corpus
+by distinct repositories and owners, and both counts are returned.
 """
 
 from __future__ import annotations
@@ -106,32 +107,41 @@ def ownership(found: DataFrame, repository_col: str = "doc_id") -> DataFrame:
 def judge_credentials(found: DataFrame, example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
     """Adds ``n_live`` and ``n_examples``: distinct candidates of a text with few and with many owners.
 
-    Null owners count as one owner.
+    Also adds ``holders``, an array of (start, n_owners, n_repositories) with
+    each distinct candidate's first place in the text. It tells a value that one
+    owner copied widely from one found once. Null owners count as one owner.
     """
     found = stored(found)
     owners = stored(ownership(found))
-    held = found.select("doc_id", "text_key", F.explode("spans.value_hash").alias("value_hash")).distinct()
+    held = (found.select("doc_id", "text_key", F.explode("spans").alias("span"))
+            .groupBy("doc_id", "text_key", F.col("span.value_hash").alias("value_hash"))
+            .agg(F.min("span.start").alias("start")))
     example = F.col("n_owners") >= example_owners
+    holders = F.sort_array(F.collect_list(F.struct("start", "n_owners", "n_repositories")))
     verdicts = (
         held.join(owners, "value_hash").groupBy("doc_id", "text_key")
-        .agg(F.count_if(~example).alias("n_live"), F.count_if(example).alias("n_examples"))
-        .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "n_live", "n_examples")
+        .agg(F.count_if(~example).alias("n_live"), F.count_if(example).alias("n_examples"), holders.alias("holders"))
+        .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "n_live", "n_examples", "holders")
     )
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
-    return found.join(verdicts, same, "left").drop("_id", "_key").fillna(0, ["n_live", "n_examples"])
+    judged = found.join(verdicts, same, "left").drop("_id", "_key").fillna(0, ["n_live", "n_examples"])
+    return judged.withColumn("holders", F.coalesce("holders", F.array().cast(judged.schema["holders"].dataType)))
 
 
-def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+def _listed(items: Column, *fields: str) -> Column:
+    return F.array_join(F.transform(items, lambda x: F.concat_ws(":", *[x[field] for field in fields])), ",")
 
 
 def credential_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's credentials by kind, their places, and how many look live or copied."""
+    """Every document's credentials by kind, their places, how many look live or copied, and how widely each is held."""
     judged = judge_credentials(find_credentials(read_documents(spark, tables_dir)))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
-    return judged.select("doc_id", *[count(kind) for kind in BASE_KINDS], F.sha2(_listed(base), 256).alias("base_sha256"),
-                         _listed(F.col("spans")).alias("spans"), "n_live", "n_examples")
+    place = ("kind", "start", "end")
+    return judged.select("doc_id", *[count(kind) for kind in BASE_KINDS],
+                         F.sha2(_listed(base, *place), 256).alias("base_sha256"),
+                         _listed(F.col("spans"), *place).alias("spans"), "n_live", "n_examples",
+                         _listed(F.col("holders"), "start", "n_owners", "n_repositories").alias("holders"))
