@@ -200,8 +200,12 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     named = measured.filter("doc_id is not null and n_shingles > 0")
     equal = stored(named.groupBy(*content).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
                    .filter("n > 1").drop("n"))
-    copies = stored(named.join(equal, content).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
-    redundant = copies.groupBy("a").agg(F.min("b").alias("b")).filter("a <> b").select(F.col("a").alias("node"))
+    firsts = stored(named.join(equal, content, "left")
+                    .select(F.col("doc_id").alias("a"), F.coalesce("first_id", "doc_id").alias("b")))
+    copies = firsts.filter("a <> b")
+    # Rows that share an id may differ, so an id is only redundant if earlier documents hold all its texts.
+    redundant = (firsts.groupBy(F.col("a").alias("node")).agg(F.bool_and(F.col("a") != F.col("b")).alias("held"))
+                 .filter("held").drop("held"))
 
     bins = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     packs = rows.filter("doc_id is not null").mapInArrow(

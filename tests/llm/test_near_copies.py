@@ -113,3 +113,16 @@ def test_odd_rows(spark):
     assert near_copies.group_near_copies(no_documents(spark)).count() == 0
     left = near_copies.drop_near_copies(docs)
     assert left.columns == docs.columns and sorted(r.doc_id or 0 for r in left.collect()) == [0, 1, 3, 4, 5, 6, 7, 8, 9]
+
+
+def test_a_repeated_id_with_different_texts_links_both(spark):
+    # Made-up words. Document 5 has a copy of document 1's text and one only similar to document 3's; document 7
+    # repeats a text of 5 and is similar to 8 through another.
+    def text(name, last="end"):
+        return " ".join([*(f"{name}{i}" for i in range(60)), last])
+
+    rows = [(1, text("a")), (5, text("a")), (5, text("b")), (3, text("b", "other")), (7, text("b")), (7, text("c")),
+            (8, text("c", "other")), (9, text("d"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.component_id) for r in near_copies.group_near_copies(docs).collect()}
+    assert found == {(1, 1), (3, 1), (5, 1), (7, 1), (8, 1), (9, 9)}
