@@ -77,16 +77,18 @@ def _join(ids: pa.ListArray, pieces: pa.Array) -> pa.Array:
 
 
 def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text",
-                 threads: int = 1) -> DataFrame:
+                 threads: int | None = None) -> DataFrame:
     """One row per row of ``docs``: doc_id, token_ids, n_tokens and round_trip.
 
     ``round_trip`` tells whether decoding the ids gives the text again, with
     the model's own mark for a space taken as a space. Null and empty texts
     have no tokens; no begin or end tokens are added; other columns are
-    ignored. ``threads`` encode each batch. Raises ValueError for a model that
-    doesn't split at spaces, or whose rebuilt tokenizer gives other ids than
-    the original library for any of its own pieces.
+    ignored. ``threads`` encode each batch, by default as many as the session
+    reserves cores for a task (``spark.task.cpus``). Raises ValueError for a
+    model that doesn't split at spaces, or whose rebuilt tokenizer gives other
+    ids than the original library for any of its own pieces.
     """
+    threads = threads or int(docs.sparkSession.conf.get("spark.task.cpus", "1"))
     parsed = parse_model(model)
     if not parsed.splits_at_spaces:
         raise ValueError("the model's pieces may reach across words")

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -38,6 +39,27 @@ def test_odd_rows(spark, original):
                                read_model()).filter("text = ''").count() == 2
 
 
+def test_as_many_threads_as_a_task_has_cores(spark, monkeypatch):
+    def report(part, size):
+        def threads(batches):
+            for _ in batches:
+                count, parallel = int(os.environ["RAYON_NUM_THREADS"]), os.environ["TOKENIZERS_PARALLELISM"] == "true"
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([count]), pa.array([[0]], pa.list_(pa.int32())), pa.array([0]), pa.array([parallel])],
+                    ["doc_id", "token_ids", "n_tokens", "round_trip"])
+        return threads
+
+    monkeypatch.setattr(encoding, "by_slice", report)
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    for cores in (1, 3):
+        session.conf.set("spark.task.cpus", str(cores))
+        docs = session.createDataFrame([(1, "a text")], "doc_id long, text string")
+        for given, expected in ((None, cores), (2, 2)):
+            row = encoding.encode_texts(docs, read_model(), threads=given).first()
+            assert (row.doc_id, row.round_trip) == (expected, expected > 1)
+
+
 def test_whole_texts_and_settings(original):
     model = read_model()
     parsed = parse_model(model)
