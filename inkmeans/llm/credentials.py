@@ -41,6 +41,8 @@ BASE_KINDS = ("assign", "access", "hex")
 # From this many owners on, a candidate counts as a copied example.
 EXAMPLE_OWNERS = 3
 
+# Matches of a text that are placed together.
+BLOCK = 256
 
 SPAN = "struct<start:int,rank:int,kind:string,end:int,value_hash:string>"
 
@@ -70,9 +72,21 @@ def _placed(rank: int) -> Column:
         spans = F.when(F.length(value) >= least, F.array_append(acc["spans"], span)).otherwise(acc["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
+    def chain(acc, block):
+        length = F.aggregate(block, F.lit(0), lambda n, x: n + F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0)))
+        return F.struct((acc["at"] + length).alias("at"),
+                        F.array_append(acc["blocks"], F.struct(acc["at"].alias("at"), block.alias("parts"))).alias("blocks"))
+
+    # Arrays are copied whenever they grow. Matches are placed block by block, so that only short arrays grow.
     none = F.array().cast(f"array<{SPAN}>")
     parts = F.arrays_zip(F.col(kind).alias("match"), F.split("text", pattern, -1).alias("gap"))
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda acc: acc["spans"])
+    blocks = F.transform(F.array(parts), lambda all_parts: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(all_parts) - 1) / BLOCK).cast("int")),
+        lambda i: F.slice(all_parts, i * BLOCK + 1, BLOCK)))[0]
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(
+        "array<struct<at: int, parts: array<struct<match: string, gap: string>>>>").alias("blocks"))
+    spans = F.flatten(F.transform(F.aggregate(blocks, start, chain)["blocks"], lambda block: F.aggregate(
+        block["parts"], F.struct(block["at"].alias("at"), none.alias("spans")), step, lambda acc: acc["spans"])))
     return F.when(F.size(kind) > 0, spans).otherwise(none)
 
 
