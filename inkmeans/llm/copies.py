@@ -96,12 +96,14 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row for each distinct normalised text, all columns kept.
 
-    The row with the smallest id stays; of rows that repeat an id and its text, one.
+    The row with the smallest id stays, or one of those without an id if no
+    equal text has one; of several such rows, any one.
     """
-    gone = group_copies(docs, id_col, text_col)
-    key = F.xxhash64(F.coalesce(docs[text_col], F.lit("")))
-    stay = (gone.filter("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_key"))
-            .distinct())
-    marked = docs.withColumn("_text_key", key)
-    held = marked.join(stay, F.expr(f"`{id_col}` <=> _kept_id and _text_key = _kept_key"))
-    return held.dropDuplicates(["_kept_id", "_kept_key"]).drop("_kept_id", "_kept_key", "_text_key")
+    key = F.xxhash64("text")
+    stay = (group_copies(docs, id_col, text_col, {"same_text": key}).filter("kept")
+            .select(F.col("doc_id").alias("kept_id"), F.col("same_text").alias("kept_text")).distinct())
+    rows = single_spaced(docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("doc_id"),
+                                     F.coalesce(text_col, F.lit("")).alias("text")), "text")
+    held = rows.select("row", "doc_id", key.alias("same_text")).join(
+        stay, F.expr("doc_id <=> kept_id and same_text = kept_text"))
+    return held.dropDuplicates(["kept_text"]).select("row.*")
