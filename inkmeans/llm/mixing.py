@@ -106,14 +106,17 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "so
                   weights: str = TURNS) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as the mix holds it, all columns kept.
 
-    ``weights`` is SQL over ``source`` and ``rank`` (see ``mix_sources``).
+    ``weights`` is SQL over ``source`` and ``rank`` (see ``mix_sources``). Null
+    ids and sources are values like others; null and empty texts are never
+    taken. An empty table gives no rows.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("string"), F.lit("")), "_text": F.xxhash64(text)})
-    sized = keyed.select(F.struct("_id", "_text").alias("doc_id"), F.col(source_col).alias("source"),
-                         F.size(words_of(F.col(text_col))).alias("size"))
-    taken = (mix_sources(sized, F.expr(weights)).groupBy("doc_id._id", "doc_id._text")
-             .agg(F.sum("copies").cast("int").alias("_copies")).filter("_copies > 0"))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("id"),
+                        F.xxhash64(text).alias("text_key"), F.col(source_col).alias("source"),
+                        F.size(words_of(F.col(text_col))).alias("size"))
+    sized = keyed.select(F.struct("id", "text_key").alias("doc_id"), "source", "size")
+    taken = (mix_sources(sized, F.expr(weights)).groupBy("doc_id.id", "doc_id.text_key")
+             .agg(F.sum("copies").cast("int").alias("copies")).filter("copies > 0"))
     # Rows that repeat an id and its text were counted together, so one of them stands for all.
-    held = keyed.join(stored(taken), ["_id", "_text"]).dropDuplicates(["_id", "_text"])
-    return held.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    held = keyed.select("row", "id", "text_key").join(stored(taken), ["id", "text_key"]).dropDuplicates(["id", "text_key"])
+    return held.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
