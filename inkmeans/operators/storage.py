@@ -18,6 +18,12 @@ def _fs_path(spark, path: str):
     return hp, hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def remove(spark, path: str) -> None:
+    """Deletes a folder that the calling job made itself; nothing happens if it wrote none."""
+    hp, fs = _fs_path(spark, path)
+    fs.delete(hp, True)
+
+
 def write_once(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet under ``spark.checkpoint.dir`` and read back; only cached where that is unset.
 
@@ -66,6 +72,5 @@ class Persisted:
     def release(self) -> None:
         self.cached.unpersist()
         if self.path is not None:
-            hp, fs = _fs_path(self.cached.sparkSession, self.path)
-            fs.delete(hp, True)
+            remove(self.cached.sparkSession, self.path)
             self.path = None
