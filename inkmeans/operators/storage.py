@@ -24,6 +24,15 @@ def remove(spark, path: str) -> None:
     fs.delete(hp, True)
 
 
+def finished_folders(spark, path: str) -> list[str]:
+    """Names of the folders in ``path`` whose Parquet write was completed."""
+    hp, fs = _fs_path(spark, path)
+    if not fs.exists(hp):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hp)
+                  if st.isDirectory() and fs.exists(st.getPath().suffix("/_SUCCESS")))
+
+
 def write_once(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet under ``spark.checkpoint.dir`` and read back; only cached where that is unset.
 
