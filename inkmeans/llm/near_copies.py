@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from inkmeans.llm.components import connected_components
 from inkmeans.llm.overlap_search import link_sets
-from inkmeans.llm.tables import read_documents, stored
+from inkmeans.llm.tables import maybe_in, read_documents, stored
 from inkmeans.llm.words import (by_slice, complete_groups, hash_runs, hash_words, lower_ascii, mix, runs_within,
                                 split_words, text_bytes)
 
@@ -90,7 +90,8 @@ def class_keys(elements: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
     for level in (own, own - 1):
         differ = np.where(level >= 0, (bounds[np.maximum(level, 0) + 1] - 1) * (100 - percent) // percent, 0)
         differ[sizes == 0] = 0
-        classes = np.where(differ > 0, differ + 2 + np.ceil(2 * np.sqrt(differ)).astype(np.int64), 0)
+        # A fifth more than needed: even very long sets then practically never miss so many classes.
+        classes = np.where(differ > 0, differ + differ // 5 + 2 + np.ceil(2 * np.sqrt(differ)).astype(np.int64), 0)
         start = np.concatenate([[0], np.cumsum(classes)])
         used = np.repeat(classes > 0, sizes)
         each = np.repeat(np.arange(len(sizes)), sizes)[used]
@@ -109,15 +110,37 @@ def class_keys(elements: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
     return np.concatenate(sets), np.concatenate(keys)
 
 
-def _first_of_each(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct keys with one id each, and (size class, a, b) for the other ids that share a key with it."""
-    order = np.argsort(keys)
-    keys, ids = keys[order], ids[order]
-    start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    lead = np.repeat(ids[start], np.diff(np.append(start, len(keys))))
+def _connect(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys with one id each, and (size class, a, b) for every id that is connected to a smaller b.
+
+    Ids are connected within their size class if they share a key, directly or
+    through others. Each key and each pair names the smallest id of its set, so
+    there is one pair per id and size class however many keys are shared.
+    """
     level = (keys & np.uint64((1 << LEVEL_BITS) - 1)).astype(np.int64)
-    pairs = np.stack([level, ids, lead])[:, ids != lead]
-    return keys[start], ids[start], np.unique(pairs, axis=1) if pairs.size else pairs
+    order = np.lexsort((ids, level))
+    opens = np.append(True, (level[order][1:] != level[order][:-1]) | (ids[order][1:] != ids[order][:-1]))[: len(ids)]
+    nodes = order[opens]
+    node = np.empty(len(ids), np.int64)
+    node[order] = np.cumsum(opens) - 1
+
+    by_key = np.argsort(keys, kind="stable")
+    keys, node = keys[by_key], node[by_key]
+    start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    members = np.diff(np.append(start, len(keys)))
+    parent = np.arange(len(nodes))
+    while len(keys):
+        # Every set hangs itself under the smallest set that it shares a key with.
+        root = parent[node]
+        smallest = np.repeat(np.minimum.reduceat(root, start), members)
+        if np.array_equal(root, smallest):
+            break
+        np.minimum.at(parent, root, smallest)
+        while not np.array_equal(parent, parent[parent]):
+            parent = parent[parent]
+    moved = np.flatnonzero(parent != np.arange(len(nodes)))
+    pairs = np.stack([level[nodes[moved]], ids[nodes[moved]], ids[nodes[parent[moved]]]])
+    return keys[start], ids[nodes[parent[node[start]]]], pairs
 
 
 def _pairs_batch(pairs: np.ndarray) -> pa.RecordBatch:
@@ -134,7 +157,7 @@ def _announce(size: int, percent: int, bins: int):
         ids = batch.column(0).to_numpy()
         elements, first = _shingle_sets(batch.column(1), size)
         sets, keys = class_keys(elements, first, percent)
-        keys, held, pairs = _first_of_each(keys, ids[sets])
+        keys, held, pairs = _connect(keys, ids[sets])
         yield _pairs_batch(pairs)
         target = ((keys >> np.uint64(LEVEL_BITS)) % np.uint64(bins)).astype(np.int32)
         order = np.argsort(target, kind="stable")
@@ -156,7 +179,7 @@ def _meet(batches):
         packs = [np.frombuffer(pack, np.int64).reshape(2, -1) for pack in table.column("pack").drop_null().to_pylist()]
         if packs:
             keys, ids = np.concatenate(packs, axis=1)
-            yield _pairs_batch(_first_of_each(keys.view(np.uint64), ids)[2]).select(["part", "a", "b"])
+            yield _pairs_batch(_connect(keys.view(np.uint64), ids)[2]).select(["part", "a", "b"])
 
 
 def _link(size: int, percent: int):
@@ -222,7 +245,8 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select(F.col("node").alias("doc_id"),
                 F.xxhash64("part", "component", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
     )
-    links = rows.join(stored(units), "doc_id").repartition("unit").sortWithinPartitions("unit").mapInArrow(
+    units = stored(units)
+    links = maybe_in(rows, "doc_id", units).join(units, "doc_id").repartition("unit").sortWithinPartitions("unit").mapInArrow(
         _link(size, percent), "a long, b long")
     components = stored(connected_components(links.union(copies).withColumn("part", F.lit(0))))
     return (

@@ -28,6 +28,27 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+# Bits of the map of wanted keys; its table has at most SLOTS / 64 rows.
+SLOTS = 1 << 26
+
+
+def maybe_in(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``key`` may be in ``wanted``; few others pass.
+
+    A join with ``wanted`` then shuffles little else. The keys travel as a bit
+    map of fixed size, which is a safe broadcast whatever the number of keys.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
+    blocks = (wanted.select(slot.alias("_slot")).groupBy(F.shiftright("_slot", 6).alias("_block"))
+              .agg(F.bit_or(F.expr("shiftleft(1L, cast(_slot % 64 as int))")).alias("_bits")))
+    return (
+        df.withColumn("_slot", slot).withColumn("_at", F.shiftright("_slot", 6))
+        .join(F.broadcast(stored(blocks)), F.expr("_at = _block and shiftright(_bits, cast(_slot % 64 as int)) & 1L = 1L"),
+              "left_semi")
+        .drop("_slot", "_at")
+    )
+
+
 def _spaced(text: Column) -> Column:
     for char in "\t\n\x0b\x0c\r":
         text = F.replace(text, F.lit(char), F.lit(" "))

@@ -126,3 +126,26 @@ def test_a_repeated_id_with_different_texts_links_both(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {(r.doc_id, r.component_id) for r in near_copies.group_near_copies(docs).collect()}
     assert found == {(1, 1), (3, 1), (5, 1), (7, 1), (8, 1), (9, 9)}
+
+
+def test_one_pair_for_each_text_that_shares_keys():
+    # Made-up keys of one size class: sets of ids that are connected only through several keys.
+    draw = np.random.default_rng(2)
+    ids = draw.integers(0, 400, 3000)
+    keys = (ids % 7 * 100 + draw.integers(0, 30, 3000)).astype(np.uint64) << np.uint64(near_copies.LEVEL_BITS)
+    distinct, held, pairs = near_copies._connect(keys, ids)
+    groups = {}
+    for i in ids.tolist():
+        groups.setdefault(i % 7, set()).add(i)
+    assert len(distinct) == len(set(keys.tolist()))
+    assert {tuple(p) for p in pairs.T.tolist()} == {(0, i, min(g)) for g in groups.values() for i in g if i != min(g)}
+    assert all(h == min(groups[h % 7]) for h in held.tolist())
+
+
+def test_long_unrelated_texts_share_no_key():
+    draw = np.random.default_rng(4)
+    for size in (4_300, 7_000, 40_000):
+        sets = [np.unique(draw.integers(0, 1 << 63, size, dtype=np.uint64)) for _ in range(5)]
+        first = np.cumsum([0, *map(len, sets)])
+        _, keys = near_copies.class_keys(np.concatenate(sets), first, 80)
+        assert len(np.unique(keys)) == len(keys)
