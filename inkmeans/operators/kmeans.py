@@ -168,7 +168,7 @@ def first_k_starts(points: DataFrame, ks: list[int], order_cols: list[str], feat
 
 
 def lloyd(points: DataFrame, starts: dict[int, np.ndarray], dim: int, max_iter: int | None = 20,
-          features: str = "features", stop_early: bool = True, on_finished=None) -> dict[int, Fit]:
+          features: str = "features", stop_early: bool = True, on_finished=None, measure=cluster_stats) -> dict[int, Fit]:
     """Lloyd's algorithm from given starts, for several k at once.
 
     Round t assigns every row to its nearest centre of round t-1 (ties to the
@@ -178,7 +178,8 @@ def lloyd(points: DataFrame, starts: dict[int, np.ndarray], dim: int, max_iter:
     pass); that pass already assigned every row to the final centres, so its
     sums are the final stats. k values still running after ``max_iter`` rounds
     (None: no limit) get one more pass for their final assignment. ``on_finished(fits)`` is
-    called with every group of k as soon as they are final.
+    called with every group of k as soon as they are final. ``measure`` takes the place of ``cluster_stats`` where
+    each fit has rows of its own.
     """
     current = {k: np.array(c, dtype=np.float64) for k, c in starts.items()}
     previous: dict[int, np.ndarray] = {}
@@ -195,7 +196,7 @@ def lloyd(points: DataFrame, starts: dict[int, np.ndarray], dim: int, max_iter:
     while running and (max_iter is None or passes < max_iter):
         passes += 1
         live = {k: current[k] for k in running}
-        stats = cluster_stats(points, live, dim, features, {k: previous[k] for k in running if k in previous})
+        stats = measure(points, live, dim, features, {k: previous[k] for k in running if k in previous})
         settled = {}
         for k in sorted(running):
             s = stats[k]
@@ -211,7 +212,7 @@ def lloyd(points: DataFrame, starts: dict[int, np.ndarray], dim: int, max_iter:
         running -= set(settled)
         finish(settled)
     if running:
-        final = cluster_stats(points, {k: current[k] for k in running}, dim, features)
+        final = measure(points, {k: current[k] for k in running}, dim, features)
         finish({k: Fit(k, current[k], rounds[k], final[k]) for k in sorted(running)})
     return {k: done[k] for k in sorted(done)}
 
