@@ -190,8 +190,11 @@ def _link(size: int, percent: int):
             ids = table.column("doc_id").to_numpy()
             elements, first = _shingle_sets(table.column("text").combine_chunks(), size)
             labels = link_sets(elements, first, table.column("unit").to_numpy(), percent)
-            moved = np.flatnonzero(labels != np.arange(len(labels)))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[labels[moved]])], ["a", "b"])
+            # Every text names the smallest id of its set, so that sets which meet nowhere else are settled at once.
+            smallest = ids.copy()
+            np.minimum.at(smallest, labels, ids)
+            moved = np.flatnonzero(ids != smallest[labels])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(smallest[labels[moved]])], ["a", "b"])
 
     return search
 
