@@ -67,15 +67,30 @@ def silhouette_rows(
     non-empty group. s = (b - a) / max(a, b), 0 for a single-member group or
     when a == b. b and s are NaN (null) when no other group has members.
     """
+    return silhouette_from_means(mean_sq_dist_to_others(x, x_norms, own, counts, sums, norm_sums), own, counts)
+
+
+def mean_sq_dist_to_others(
+    x: np.ndarray, x_norms: np.ndarray, own: np.ndarray, counts: np.ndarray, sums: np.ndarray,
+    norm_sums: np.ndarray,
+) -> np.ndarray:
+    """Like ``mean_sq_dist_to_groups``, but a row doesn't count as a member of its own group."""
     means = mean_sq_dist_to_groups(x, x_norms, counts, sums, norm_sums)
     rows = np.arange(len(x))
     n_own = counts[own]
-    own_mean = means[rows, own]
-    with np.errstate(invalid="ignore", divide="ignore"):
-        a = np.where(n_own > 1, own_mean * n_own / np.maximum(n_own - 1, 1), 0.0)
+    with np.errstate(invalid="ignore"):
+        means[rows, own] = np.where(n_own > 1, means[rows, own] * n_own / np.maximum(n_own - 1, 1), 0.0)
+    return means
+
+
+def silhouette_from_means(means: np.ndarray, own: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """a, b and silhouette of rows from their mean distance to the other members of every group (+inf: empty group)."""
+    rows = np.arange(len(means))
+    n_own = counts[own]
+    a = means[rows, own]
     others = means.copy()
     others[rows, own] = np.inf
-    b = others.min(axis=1) if others.shape[1] else np.full(len(x), np.inf)
+    b = others.min(axis=1) if others.shape[1] else np.full(len(means), np.inf)
     has_b = np.isfinite(b)
     top = np.maximum(a, b)
     with np.errstate(invalid="ignore", divide="ignore"):
