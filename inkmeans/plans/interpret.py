@@ -172,6 +172,21 @@ def agreement_scores(pairs: list[tuple[int, int, int]]) -> tuple[int, float | No
     return n, ari, nmi
 
 
+def label_scores(rows: DataFrame) -> tuple[float | None, float | None, float | None]:
+    """(overall purity, adjusted Rand index, normalised mutual information) of rows with ``cluster`` and ``label``.
+
+    Only the contingency table reaches the driver: clusters x classes rows. All null without a labelled row.
+    """
+    table = [tuple(r) for r in rows.filter("label is not null").groupBy("cluster", "label").count().collect()]
+    if not table:
+        return None, None, None
+    most: dict = {}
+    for cluster, _, count in table:
+        most[cluster] = max(count, most.get(cluster, 0))
+    n, adjusted_rand, nmi = agreement_scores(table)
+    return sum(most.values()) / n, adjusted_rand, nmi
+
+
 def cluster_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Adjusted Rand index and normalised mutual information of the baseline fit against the classes.
 
