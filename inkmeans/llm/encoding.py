@@ -4,8 +4,9 @@ The library's tokenizer is rebuilt from the model file: normaliser, the mark tha
 stands for spaces, unigram scores or merges, and the fallback to single bytes.
 Before a job uses it, its ids are compared with those of the original library.
 
-Words are encoded once per slice of texts and their ids then put together for
-each text, as pieces never reach past a word (see ``PieceModel.splits_at_spaces``).
+Where a model takes texts as they are and its pieces keep to words, words are encoded
+once per slice of texts and their ids then put together for each text. Other models,
+such as those that normalise characters or squeeze spaces, encode whole texts.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from inkmeans.llm.piece_model import BPE, BYTE, CONTROL, MARK, NORMAL, PieceModel, parse_model, pre_tokens, read_model
+from inkmeans.llm.piece_model import BPE, BYTE, CONTROL, MARK, NORMAL, USER_DEFINED, PieceModel, parse_model, pre_tokens, read_model
 from inkmeans.llm.tables import read_documents
 from inkmeans.llm.words import by_slice
 
@@ -44,11 +45,11 @@ def build_tokenizer(model: PieceModel, prefix: bool = True):
                                              model.byte_fallback))
     steps = [normalizers.Precompiled(model.char_map)] if model.char_map else []
     if model.squeeze_spaces:
-        steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")]
+        steps += [normalizers.Replace(Regex("^ +| +$"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
     if prefix and model.dummy_prefix:
         steps.append(normalizers.Prepend(MARK))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARK)])
-    if model.splits_at_spaces:
+    if model.keeps_to_words:
         tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARK}+[^{MARK}]*"), "isolated")
     tokenizer.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(),
                                            decoders.Strip(" ", int(model.dummy_prefix), 0)])
@@ -81,18 +82,18 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
     """One row per row of ``docs``: doc_id, token_ids, n_tokens and round_trip.
 
     ``round_trip`` tells whether decoding the ids gives the text again, with
-    the model's own mark for a space taken as a space. Null and empty texts
+    the model's own mark for a space taken as a space; it is false where the
+    model's normaliser changed the text. Null and empty texts
     have no tokens; no begin or end tokens are added; other columns are
     ignored. ``threads`` encode each batch, by default as many as the session
-    reserves cores for a task (``spark.task.cpus``). Raises ValueError for a
-    model that doesn't split at spaces, or whose rebuilt tokenizer gives other
-    ids than the original library for any of its own pieces.
+    reserves cores for a task (``spark.task.cpus``). Rows that repeat an id each
+    get their own result; an empty table gives no rows. Raises ValueError for
+    a model whose rebuilt tokenizer gives other ids than the original library
+    for a few odd texts or any of its own pieces.
     """
     threads = threads or int(docs.sparkSession.conf.get("spark.task.cpus", "1"))
     parsed = parse_model(model)
-    if not parsed.splits_at_spaces:
-        raise ValueError("the model's pieces may reach across words")
-    usual = [piece.replace(MARK, " ") for piece, kind in zip(parsed.pieces, parsed.kinds, strict=True) if kind == NORMAL]
+    usual = [piece.replace(MARK, " ") for piece, kind in zip(parsed.pieces, parsed.kinds, strict=True) if kind in (NORMAL, USER_DEFINED)]
     if wrong := differing_texts(model, PROBES + usual):
         raise ValueError(f"the rebuilt tokenizer differs on {len(wrong)} texts, such as {wrong[0]!r}")
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -101,11 +102,16 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
         os.environ["RAYON_NUM_THREADS"] = str(threads)
         os.environ["TOKENIZERS_PARALLELISM"] = "true" if threads > 1 else "false"
         held = parse_model(shared.value)
-        tokenizer = build_tokenizer(held, prefix=False)
+        by_word = held.splits_at_spaces
+        tokenizer = build_tokenizer(held, prefix=not by_word)
+        first = " " if held.dummy_prefix else ""
         pieces = _piece_bytes(held)
 
         def part(batch: pa.RecordBatch):
-            tokens, per_text = pre_tokens(batch.column(1))
+            if by_word:
+                tokens, per_text = pre_tokens(batch.column(1))
+            else:
+                tokens, per_text = pc.fill_null(batch.column(1), ""), np.ones(batch.num_rows, np.int64)
             words = tokens.dictionary_encode()
             found = [e.ids for e in tokenizer.encode_batch(words.dictionary.to_pylist(), add_special_tokens=False)]
             size = np.fromiter(map(len, found), np.int64, len(found))
@@ -116,7 +122,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
             edges = taken.offsets.to_numpy()[ends]
             ids = pa.ListArray.from_arrays(pa.array((edges - edges[0]).astype(np.int32)), taken.flatten())
             text = pc.replace_substring(pc.fill_null(batch.column(1), ""), MARK, " ")
-            text = pc.binary_join_element_wise(pc.if_else(pc.equal(text, ""), "", " "), text, "").cast(pa.binary())
+            text = pc.binary_join_element_wise(pc.if_else(pc.equal(text, ""), "", first), text, "").cast(pa.binary())
             same = pc.equal(_join(ids, pieces), text)
             yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(np.diff(edges).astype(np.int64)), same],
                                              ["doc_id", "token_ids", "n_tokens", "round_trip"])

@@ -43,16 +43,19 @@ class PieceModel:
     def unknown_id(self) -> int:
         return self.kinds.index(UNKNOWN)
 
+    @property
+    def keeps_to_words(self) -> bool:
+        """Whether no piece goes on past the end of a word into the next space."""
+        return self.mark_spaces and USER_DEFINED not in self.kinds and not any(
+            MARK in piece.lstrip(MARK) for piece in self.pieces)
+
     @property
     def splits_at_spaces(self) -> bool:
         """Whether the words of a text, each with the spaces before it, can be encoded one by one.
 
-        That holds if the text is taken as it is and no piece goes on past
-        the end of a word into the next space.
+        That holds if the text is taken as it is and pieces keep to words.
         """
-        plain = not self.char_map and not self.squeeze_spaces and self.mark_spaces and self.dummy_prefix
-        return plain and USER_DEFINED not in self.kinds and not any(
-            MARK in piece.lstrip(MARK) for piece in self.pieces)
+        return not self.char_map and not self.squeeze_spaces and self.dummy_prefix and self.keeps_to_words
 
 
 def _varint(data: bytes, at: int) -> tuple[int, int]:

@@ -1,10 +1,11 @@
 """Token ids against the original library, and decoding against the texts."""
 
 import os
+import struct
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from inkmeans.llm import encoding
 from inkmeans.llm.piece_model import UNIGRAM, PieceModel, parse_model, read_model
@@ -75,3 +76,44 @@ def test_unigram_scores_choose_the_pieces():
     pieces = {"<unk>": 0.0, "▁": -2.0, "a": -3.0, "bc": -3.5, "ab": -2.0, "c": -2.5, "b": -9.0}
     model = PieceModel(list(pieces), list(pieces.values()), [2, *[1] * 6], UNIGRAM, squeeze_spaces=False)
     assert encoding.build_tokenizer(model).encode("abc").tokens == ["▁", "ab", "c"]
+
+
+def varint(n):
+    return bytes([n]) if n < 128 else bytes([n & 127 | 128]) + varint(n >> 7)
+
+
+def message(*fields):
+    """A protocol buffer message of (field number, value) pairs."""
+    out = b""
+    for number, value in fields:
+        if isinstance(value, float):
+            out += varint(number << 3 | 5) + struct.pack("<f", value)
+        elif isinstance(value, int):
+            out += varint(number << 3) + varint(value)
+        else:
+            data = value.encode() if isinstance(value, str) else value
+            out += varint(number << 3 | 2) + varint(len(data)) + data
+    return out
+
+
+def small_unigram_model(char_map):
+    """A made-up unigram model with byte fallback that squeezes spaces, and maps characters if given a map."""
+    words = {"▁": -3.0, "▁the": -2.5, "th": -4.0, "e": -4.5, "fi": -4.2, "f": -6.0, "i": -5.5, "n": -5.0, "ine": -4.4, "▁fin": -4.3,
+             "t": -5.2, "h": -5.3, "1": -6.1, "2": -6.2, ".": -5.9, "▁▁": -7.0}
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *[(f"<0x{b:02X}>", 0.0, 6) for b in range(256)],
+              *[(piece, score, 1) for piece, score in words.items()]]
+    return message(*[(1, message((1, piece), (2, score), (3, kind))) for piece, score, kind in pieces],
+                   (2, message((3, UNIGRAM), (35, 1))), (3, message((1, "own"), (2, char_map), (3, 1), (4, 1), (5, 1))))
+
+
+@pytest.mark.parametrize("rule", ["nmt_nfkc", None])
+def test_models_that_normalise_encode_whole_texts(spark, rule):
+    char_map = parse_model(SentencePieceNormalizer(rule_name=rule).serialized_model_proto()).char_map if rule else b""
+    assert bool(char_map) == bool(rule)
+    model = small_unigram_model(char_map)
+    library = SentencePieceProcessor(model_proto=model)
+    texts = ["the fine", "  the   fin  ", "the \ufb01ne \uff11\u00b2.", "tie\n\nthe\t", "", None, " ", "\U0001f600 the", "the fine"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = encoding.encode_texts(docs, model).orderBy("doc_id").collect()
+    assert [r.token_ids for r in rows] == [library.encode(text or "") for text in texts]
+    assert rows[0].round_trip and rows[4].round_trip and not rows[1].round_trip and rows[2].round_trip == (rule is None)
