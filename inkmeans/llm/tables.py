@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -18,11 +19,15 @@ def stored(df: DataFrame) -> DataFrame:
     """Writes ``df`` once under the session's ``spark.checkpoint.dir`` and reads it back.
 
     Later steps then reread files that survive the loss of any executor,
-    instead of computing ``df`` again. Sessions without that setting (a
-    single machine) get a temporary folder of their own.
+    instead of computing ``df`` again. Without that setting, a single machine
+    gets a temporary folder; on a cluster, whose machines share none, it is an error.
     """
     spark = df.sparkSession
-    base = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="inkmeans-")
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir is not set; it has to name a folder that all machines share")
+        base = tempfile.mkdtemp(prefix="inkmeans-")
     path = f"{base.rstrip('/')}/inkmeans/steps/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

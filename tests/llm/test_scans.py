@@ -1,13 +1,17 @@
 """Token counts, licence phrases and languages against the libraries and plain Python."""
 
+import math
 import os
 import re
+import unicodedata
+from collections import Counter
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from inkmeans.llm import languages, licences, token_counts
 from inkmeans.llm.piece_model import read_model
+from inkmeans.llm.tables import stored
 from rows import documents, no_documents, odd_documents
 
 
@@ -87,3 +91,54 @@ def test_languages_of_odd_rows(spark):
     assert found[3] == found[4] == found[5] == ("und", 0.0)
     assert languages.learn_profiles(no_documents(spark)) == {}
     assert {r.lang_pred for r in languages.predict_language(docs, {}).collect()} == {"und"}
+
+
+def plain_profile(texts, size):
+    """The most frequent n-grams of one to three letters, a space standing for a word's edges."""
+    counts = Counter()
+    for text in texts:
+        letters = "".join((c.lower() if len(c.lower()) == 1 else c) if unicodedata.category(c)[0] == "L" else " " for c in text)
+        for word in letters.split():
+            counts.update(word)
+            counts.update((f" {word} ")[i:i + 2] for i in range(len(word) + 1))
+            counts.update((f" {word} ")[i:i + 3] for i in range(len(word)))
+
+    def code(gram):
+        value = 0
+        for char in gram:
+            value = value << 21 | ord(char)
+        return value
+
+    return sorted(counts, key=lambda gram: (-counts[gram], code(gram)))[:size]
+
+
+def test_languages_equal_comparing_profiles_one_by_one(spark):
+    # Invented sentences; one text is longer than a slice of texts that tasks take at once.
+    known = {"en": ["The old bridge near the river", "There is nothing to see here, they said."],
+             "de": ["Die alte Brücke über den Fluss", "Hier gibt es nichts zu sehen, sagten sie."],
+             "pl": ["Stary most nad rzeką, żółw i łódź"]}
+    asked = ["the other river", "nichts über die Brücke", "rzeka i most", "x", "12 34", "ÉTÉ İstanbul ŁÓDŹ",
+             "they see the bridge over there " * 150_000]
+    rows = [(text, lang) for lang, texts in known.items() for text in texts]
+    for size in (15, 300):
+        profiles = languages.learn_profiles(spark.createDataFrame(rows, "text string, lang string"), size=size)
+        plain = {lang: plain_profile(texts, size) for lang, texts in known.items()}
+        assert {lang: len(profile) for lang, profile in profiles.items()} == {lang: len(p) for lang, p in plain.items()}
+        docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+        found = {r.doc_id: (r.lang_pred, r.score) for r in languages.predict_language(docs, profiles, size=size).collect()}
+        for i, text in enumerate(asked):
+            own = plain_profile([text], size)
+            off = {lang: sum(min(abs(profile.index(gram) - place), size) if gram in profile else size
+                             for place, gram in enumerate(own)) for lang, profile in plain.items()}
+            best = min(sorted(off), key=off.get) if own else "und"
+            assert found[i][0] == best and math.isclose(found[i][1], 1 - off[best] / (size * len(own)) if own else 0.0, abs_tol=1e-12)
+
+
+def test_clusters_need_a_shared_folder(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", "")
+    assert stored(session.range(3)).count() == 3
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://some-host:7077")
+    with pytest.raises(ValueError, match="checkpoint"):
+        stored(session.range(3))
