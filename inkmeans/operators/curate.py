@@ -98,8 +98,12 @@ def curate_images(delivered: DataFrame, keep_columns: list[str] | None = None,
     images of those classes are produced: the class test runs on the winning
     delivery's cleaned label, before any vector is densified.
     """
+    return curate_kept(with_reason(keep_latest(delivered)), keep_columns, labels)
+
+
+def curate_kept(kept: DataFrame, keep_columns: list[str] | None = None, labels=None) -> tuple[DataFrame, DataFrame]:
+    """As ``curate_images``, from winning deliveries with their ``reason``."""
     extra = list(keep_columns or [])
-    kept = with_reason(keep_latest(delivered))
     quarantine = kept.filter(F.col("reason").isNotNull())
     curated = densify_valid(_valid_sparse(kept, labels, extra)).select(*CURATED_COLUMNS, *extra)
     return curated, quarantine

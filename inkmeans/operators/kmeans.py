@@ -21,6 +21,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +53,15 @@ class ClusterStats:
         return float(self.costs.sum())
 
 
+@dataclass
+class Progress:
+    """Where a running fit stands: rounds done, the centres they led to, and those of the round before."""
+
+    rounds: int
+    centres: np.ndarray
+    previous: np.ndarray
+
+
 @dataclass
 class Fit:
     """A fitted K-means model for one k: final centres and the stats of the final assignment."""
@@ -168,7 +178,8 @@ def first_k_starts(points: DataFrame, ks: list[int], order_cols: list[str], feat
 
 
 def lloyd(points: DataFrame, starts: dict[int, np.ndarray], dim: int, max_iter: int | None = 20,
-          features: str = "features", stop_early: bool = True, on_finished=None, measure=cluster_stats) -> dict[int, Fit]:
+          features: str = "features", stop_early: bool = True, on_finished=None, measure=cluster_stats,
+          log=None) -> dict[int, Fit]:
     """Lloyd's algorithm from given starts, for several k at once.
 
     Round t assigns every row to its nearest centre of round t-1 (ties to the
@@ -179,11 +190,15 @@ def lloyd(points: DataFrame, starts: dict[int, np.ndarray], dim: int, max_iter:
     sums are the final stats. k values still running after ``max_iter`` rounds
     (None: no limit) get one more pass for their final assignment. ``on_finished(fits)`` is
     called with every group of k as soon as they are final. ``measure`` takes the place of ``cluster_stats`` where
-    each fit has rows of its own.
+    each fit has rows of its own. With a ``log`` (see ``operators.round_log``) every round is recorded, and fits that
+    it holds go on from there instead of from their start.
     """
     current = {k: np.array(c, dtype=np.float64) for k, c in starts.items()}
     previous: dict[int, np.ndarray] = {}
     rounds = {k: 0 for k in current}
+    for k, state in (log.read() if log is not None else {}).items():
+        if k in current:
+            rounds[k], current[k], previous[k] = state.rounds, state.centres, state.previous
     done: dict[int, Fit] = {}
     running = set(current)
 
@@ -192,13 +207,10 @@ def lloyd(points: DataFrame, starts: dict[int, np.ndarray], dim: int, max_iter:
         if on_finished is not None and batch:
             on_finished(batch)
 
-    passes = 0
-    while running and (max_iter is None or passes < max_iter):
-        passes += 1
-        live = {k: current[k] for k in running}
-        stats = measure(points, live, dim, features, {k: previous[k] for k in running if k in previous})
+    while live := sorted(k for k in running if max_iter is None or rounds[k] < max_iter):
+        stats = measure(points, {k: current[k] for k in live}, dim, features, {k: previous[k] for k in live if k in previous})
         settled = {}
-        for k in sorted(running):
+        for k in live:
             s = stats[k]
             if stop_early and k in previous and s.changed == 0:
                 settled[k] = Fit(k, current[k], rounds[k], s)
@@ -211,6 +223,8 @@ def lloyd(points: DataFrame, starts: dict[int, np.ndarray], dim: int, max_iter:
             current[k] = moved
         running -= set(settled)
         finish(settled)
+        if log is not None and running:
+            log.write({k: Progress(rounds[k], current[k], previous[k]) for k in sorted(running)})
     if running:
         final = measure(points, {k: current[k] for k in running}, dim, features)
         finish({k: Fit(k, current[k], rounds[k], final[k]) for k in sorted(running)})
@@ -219,7 +233,7 @@ def lloyd(points: DataFrame, starts: dict[int, np.ndarray], dim: int, max_iter:
 
 def fit_first_k(points: DataFrame, ks: list[int], order_cols: list[str], dim: int, max_iter: int = 20,
                 features: str = "features", stop_early: bool = True, persist: bool = True,
-                on_finished=None) -> dict[int, Fit]:
+                on_finished=None, log=None) -> dict[int, Fit]:
     """Reproducible K-means for every k in ``ks``: start from the first k rows, then Lloyd."""
     data = points.select(*order_cols, features)
     stored = Persisted(data, dim * 8) if persist else None
@@ -229,38 +243,41 @@ def fit_first_k(points: DataFrame, ks: list[int], order_cols: list[str], dim: in
         starts = first_k_starts(data, ks, order_cols, features, dim)
         if not starts:
             return {}
-        return lloyd(data, starts, dim, max_iter, features, stop_early, on_finished)
+        return lloyd(data, starts, dim, max_iter, features, stop_early, on_finished, log=log)
     finally:
         if stored is not None:
             stored.release()
 
 
 def fit_mllib(points: DataFrame, k: int, dim: int, seed: int = 42, max_iter: int = 20,
-              features: str = "features") -> Fit:
+              features: str = "features", persist: bool = True) -> Fit:
     """K-means with Spark ML's k-means|| start, finished to a Lloyd fixed point.
 
     Spark ML may stop on its tolerance before the assignment settles; more
     Lloyd rounds from its centres make every row sit at its nearest centre and
     every centre the mean of its rows.
     """
-    return fit_mllib_many(points, {k: (k, seed)}, dim, features, max_iter)[k]
+    return fit_mllib_many(points, {k: (k, seed)}, dim, features, max_iter, persist)[k]
 
 
-def fit_mllib_many(points: DataFrame, specs: dict, dim: int, features: str = "features", mllib_rounds: int = 20) -> dict:
+def fit_mllib_many(points: DataFrame, specs: dict, dim: int, features: str = "features", mllib_rounds: int = 20,
+                   persist: bool = True) -> dict:
     """Several Spark ML K-means fits at once: ``specs`` maps a fit name to (k, seed).
 
     Each fit gets its k-means|| start and first rounds from Spark ML; then all
     fits advance together through shared Lloyd rounds (one Spark job per round
-    for all of them) until no row moves in any of them.
+    for all of them) until no row moves in any of them. With ``persist=False``
+    the fits read ``points`` as they are, for callers that hold a stored copy.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    stored = Persisted(points.select(features), dim * 8)
-    data = stored.view
-    vec_stored = Persisted(data.select(array_to_vector(features).alias("vec")), dim * 8)
-    vec = vec_stored.view
+    stored = Persisted(points.select(features), dim * 8) if persist else None
+    data = stored.view if persist else points
     try:
+        # Spark ML would cache its input once per fit. The fits share these vectors, which go before the Lloyd rounds.
+        vec = data.select(array_to_vector(features).alias("vec")).persist(StorageLevel.MEMORY_AND_DISK)
+
         def start(spec):
             k, seed = spec
             model = KMeans(k=k, seed=seed, maxIter=mllib_rounds, featuresCol="vec").fit(vec)
@@ -269,7 +286,11 @@ def fit_mllib_many(points: DataFrame, specs: dict, dim: int, features: str = "fe
         # The fits are independent chains of small jobs; Spark runs jobs from
         # several driver threads at once, which keeps the executors busy.
         names = list(specs)
-        results = run_concurrently([lambda spec=specs[n]: start(spec) for n in names])
+        try:
+            vec.count()
+            results = run_concurrently([lambda spec=specs[n]: start(spec) for n in names])
+        finally:
+            vec.unpersist()
         starts = {n: r[0] for n, r in zip(names, results)}
         rounds = {n: r[1] for n, r in zip(names, results)}
         fits = lloyd(data, starts, dim, None, features)
@@ -277,8 +298,8 @@ def fit_mllib_many(points: DataFrame, specs: dict, dim: int, features: str = "fe
             fit.meta["mllib_rounds"] = rounds[name]
         return fits
     finally:
-        vec_stored.release()
-        stored.release()
+        if stored is not None:
+            stored.release()
 
 
 def run_concurrently(tasks: list, workers: int = 4) -> list:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from inkmeans import DIM, GRID_WIDTH
 from inkmeans.functions.vectors import REASONS, clean_label, first_nonzero, sparse_reason, vector_nonzero, vector_sum
-from inkmeans.operators.curate import CURATED_COLUMNS, curate_images, densify_valid, keep_latest, sparse_images
-from inkmeans.operators.storage import Persisted
+from inkmeans.operators.curate import (CURATED_COLUMNS, curate_kept, densify_valid, keep_latest, sparse_images,
+                                       with_reason)
+from inkmeans.operators.storage import Persisted, write_once
 from inkmeans.plans.common import SET_A, SET_B, curated_split
 from inkmeans.session import output_dir
 from inkmeans.sources.tables import read_both_splits, read_digits, read_writers
@@ -24,10 +25,13 @@ from inkmeans.sources.tables import read_both_splits, read_digits, read_writers
 def ingest_digit_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Curate both image tables and write ``curated`` and ``quarantine`` under ``out_dir``.
 
-    A rerun overwrites both outputs. Returns the written curated table.
+    A rerun overwrites both outputs. Returns the written curated table. The
+    winning deliveries are stored, still sparse, so that both outputs share one
+    reading and one shuffle of the deliveries.
     """
     target = output_dir(spark, "ingest", tables_dir, out_dir)
-    curated, quarantine = curate_images(read_both_splits(spark, tables_dir))
+    kept = write_once(with_reason(keep_latest(read_both_splits(spark, tables_dir))))
+    curated, quarantine = curate_kept(kept)
     curated.write.mode("overwrite").partitionBy("split").parquet(f"{target}/curated")
     quarantine.write.mode("overwrite").partitionBy("split").parquet(f"{target}/quarantine")
     return spark.read.parquet(f"{target}/curated").select(*CURATED_COLUMNS)

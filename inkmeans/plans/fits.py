@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from inkmeans import DIM
 from inkmeans.functions.vectors import is_finite_vector
 from inkmeans.operators.kmeans import assign_rows, cluster_stats, fit_first_k
+from inkmeans.operators.round_log import RoundLog
 from inkmeans.operators.silhouette import group_silhouette, pairwise_group_silhouettes
 from inkmeans.operators.storage import Persisted
 from inkmeans.plans.common import (
@@ -288,12 +289,14 @@ def resume_k_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     All unfinished k advance together; each k is written as its own Parquet
     folder ``k=<k>`` the moment its fit settles (a committed write leaves a
     ``_SUCCESS`` marker, so a crash mid-write leaves only that k to redo). A
-    rerun lists the committed k and fits only the rest. Results are kept under a
+    rerun lists the committed k and fits only the rest, each from the last round
+    that was logged. Results are kept under a
     fingerprint of the input files, so new or changed files start a new sweep.
     """
     ks = list(ks or K_RANGE)
     target = output_dir(spark, "resume_sweep", tables_dir, out_dir)
     scores_dir = sweep_scores_dir(spark, tables_dir, target)
+    rounds_dir = f"{target}/rounds/{scores_dir.rsplit('/', 1)[1]}"
     done = recorded_ks(spark, scores_dir)
     todo = [k for k in ks if k not in done]
     if todo:
@@ -308,8 +311,9 @@ def resume_k_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = N
                     "overwrite"
                 ).parquet(f"{scores_dir}/k={k}")
 
+        log = RoundLog(spark, rounds_dir)
         try:
-            fit_first_k(data, todo, ["image_id"], DIM, MAX_ROUNDS, persist=False, on_finished=record)
+            fit_first_k(data, todo, ["image_id"], DIM, MAX_ROUNDS, persist=False, on_finished=record, log=log)
         finally:
             stored.release()
     if not recorded_ks(spark, scores_dir):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from inkmeans import DIM
 from inkmeans.functions.arrays import scatter_dense
+from inkmeans.operators.storage import write_once
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
 DECIMAL = r"[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)"
@@ -90,13 +91,12 @@ def _densify_parsed(dim: int):
 def parse_lines(lines: DataFrame, dim: int = DIM) -> tuple[DataFrame, DataFrame]:
     """(parsed, quarantine): parsed rows as file_name, line_no, label, features; bad lines as delivered.
 
-    Classification and densifying run in one pass; the split into parsed and
-    quarantined rows happens after the batch function, so the optimizer cannot
-    push the status test down and re-evaluate the extraction per column.
+    Classification and densifying run in one pass, whose result is stored, so
+    that each line is parsed once for both outputs.
     """
     classified = classify_lines(lines, dim).select("file_name", "line_no", "line", "status", "label", "indices", "values")
     schema = "file_name string, line_no bigint, line string, status string, label int, features array<double>"
-    dense = classified.mapInArrow(_densify_parsed(dim), schema)
+    dense = write_once(classified.mapInArrow(_densify_parsed(dim), schema))
     parsed = dense.filter(F.col("status") == "parsed").select("file_name", "line_no", "label", "features")
     quarantine = dense.filter(F.col("status") == "quarantined").select("file_name", "line_no", "line")
     return parsed, quarantine
