@@ -15,6 +15,20 @@ from inkmeans.llm.tables import stored
 TASK_EDGES = 1 << 17
 
 
+def join_sets(parent: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
+    """Hangs all nodes connected by the edges (``one``, ``other``) under their smallest; changes ``parent``.
+
+    Every node's parent has to be the smallest node of its set, or the node itself.
+    """
+    while True:
+        left, right = parent[one], parent[other]
+        if np.array_equal(left, right):
+            break
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(parent, above := parent[parent]):
+            parent[:] = above
+
+
 def _connect_within(batches):
     """The task's edges with each set of connected nodes hung under its smallest one; as (part, a, b) with a > b."""
     tables = [np.stack([column.to_numpy() for column in batch.columns]).astype(np.int64) for batch in batches]
@@ -22,13 +36,7 @@ def _connect_within(batches):
     nodes, at = np.unique(np.concatenate([np.stack([part, a]), np.stack([part, b])], axis=1), axis=1, return_inverse=True)
     one, other = np.split(np.asarray(at).reshape(-1), 2)
     parent = np.arange(nodes.shape[1])
-    while True:
-        left, right = parent[one], parent[other]
-        if np.array_equal(left, right):
-            break
-        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(parent, parent[parent]):
-            parent = parent[parent]
+    join_sets(parent, one, other)
     moved = np.flatnonzero(parent != np.arange(len(parent)))
     yield pa.RecordBatch.from_arrays([pa.array(nodes[0, moved]), pa.array(nodes[1, moved]),
                                       pa.array(nodes[1, parent[moved]])], ["part", "a", "b"])

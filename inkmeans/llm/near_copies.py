@@ -9,11 +9,15 @@ which texts can be linked at all:
    some class is therefore the same in both. Each text thus announces a key for
    each of its classes, and linked texts always share a key. Passages that many
    texts contain do not matter, since a whole class has to be the same.
-2. Texts connected through shared keys are brought together, separately for each
-   class of sizes, and searched for real links through inverted lists (see
-   ``overlap_search``). Very
-   large sets of candidates are split into blocks, and each pair of blocks is
-   searched on its own, so no task holds more than two blocks.
+2. In a large corpus, keys shared by chance connect very many texts. Short
+   sketches of the texts connected in this way, separately for each class of
+   sizes, rule out nearly all that are not linked (see ``sketches``).
+3. Texts that are still connected are brought together and searched for real
+   links through inverted lists (see ``overlap_search``).
+
+Very large sets of candidates are split into blocks, and each pair of blocks is
+searched on its own, so no task holds more than two blocks. Sketches are small
+enough to be copied for that; whole texts are only where they really are alike.
 
 Equal sets are represented by one of them throughout. Hashes have 64 bits.
 """
@@ -27,6 +31,7 @@ from pyspark.sql import functions as F
 
 from inkmeans.llm.components import connected_components
 from inkmeans.llm.overlap_search import link_sets
+from inkmeans.llm.sketches import group_similar, sketch_sets
 from inkmeans.llm.tables import maybe_in, read_documents, stored
 from inkmeans.llm.words import (by_slice, complete_groups, hash_runs, hash_words, lower_ascii, mix, runs_within,
                                 split_words, text_bytes)
@@ -37,6 +42,8 @@ PERCENT = 80
 LEVEL_BITS = 10
 # Candidates that one task compares with each other or with as many others.
 BLOCK = 4096
+# The same for candidates of which only sketches are compared.
+SKETCH_BLOCK = 16384
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -182,6 +189,42 @@ def _meet(batches):
             yield _pairs_batch(_connect(keys.view(np.uint64), ids)[2]).select(["part", "a", "b"])
 
 
+def _units(candidates: DataFrame, block: int) -> DataFrame:
+    """(part, doc_id, side, unit) such that any two texts of a component share a unit.
+
+    Units hold one block of a component or two, its sides, of about ``block`` texts each.
+    """
+    blocks = (candidates.groupBy("part", "component")
+              .agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("n"))
+              .filter("n > 1").drop("n"))
+    side = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    return (
+        candidates.join(blocks, ["part", "component"]).withColumn("side", side)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("part", F.col("node").alias("doc_id"), "side",
+                F.xxhash64("part", "component", F.least("side", "other"), F.greatest("side", "other")).alias("unit"))
+    )
+
+
+def _sift(percent: int):
+    """Candidates that share a unit and whose sketches don't rule out a link, as (part, a, b)."""
+
+    def search(batches):
+        for table in complete_groups(batches, "unit", BLOCK // 4):
+            ids, part, unit, side, sizes = (table.column(name).to_numpy()
+                                            for name in ("doc_id", "part", "unit", "side", "n_shingles"))
+            sketches = table.column("sketch").combine_chunks()
+            cuts = [0, *(np.flatnonzero(unit[1:] != unit[:-1]) + 1), len(unit)]
+            labels = np.concatenate([start + group_similar(sketches.slice(start, stop - start), sizes[start:stop],
+                                                           side[start:stop], percent)
+                                     for start, stop in zip(cuts, cuts[1:], strict=False)])
+            moved = np.flatnonzero(ids != ids[labels])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (part[moved], ids[moved], ids[labels[moved]]))],
+                                             ["part", "a", "b"])
+
+    return search
+
+
 def _link(size: int, percent: int):
     """Real links among the candidates that share a unit, as (a, b)."""
 
@@ -217,16 +260,17 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def measure(batch: pa.RecordBatch):
         elements, first = _shingle_sets(batch.column(1), size)
         sums = [_sums(mix(elements ^ np.uint64(salt)), first).view(np.int64) for salt in (1, 2)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(first)), *map(pa.array, sums)],
-                                         ["doc_id", "n_shingles", "sum_a", "sum_b"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(np.diff(first)), *map(pa.array, sums), sketch_sets(elements, first)],
+            ["doc_id", "n_shingles", "sum_a", "sum_b", "sketch"])
 
     content = ["n_shingles", "sum_a", "sum_b"]
     measured = stored(rows.mapInArrow(by_slice(measure, 1),
-                                      "doc_id long, n_shingles long, sum_a long, sum_b long"))
+                                      "doc_id long, n_shingles long, sum_a long, sum_b long, sketch binary"))
     named = measured.filter("doc_id is not null and n_shingles > 0")
     equal = stored(named.groupBy(*content).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
                    .filter("n > 1").drop("n"))
-    firsts = stored(named.join(equal, content, "left")
+    firsts = stored(named.drop("sketch").join(equal, content, "left")
                     .select(F.col("doc_id").alias("a"), F.coalesce("first_id", "doc_id").alias("b")))
     copies = firsts.filter("a <> b")
     # Rows that share an id may differ, so an id is only redundant if earlier documents hold all its texts.
@@ -238,17 +282,9 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         by_slice(_announce(size, percent, bins), 1), "bin int, pack binary, part long, a long, b long")
     shared = packs.repartition("bin").sortWithinPartitions("bin").mapInArrow(_meet, "part long, a long, b long")
     candidates = stored(connected_components(shared).join(redundant, "node", "left_anti"))
-
-    blocks = (candidates.groupBy("part", "component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n"))
-              .filter("n > 1").drop("n"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    units = (
-        candidates.join(blocks, ["part", "component"]).withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(F.col("node").alias("doc_id"),
-                F.xxhash64("part", "component", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
-    )
-    units = stored(units)
+    sketches = _units(candidates, SKETCH_BLOCK).join(named.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    similar = sketches.repartition("unit").sortWithinPartitions("unit").mapInArrow(_sift(percent), "part long, a long, b long")
+    units = stored(_units(stored(connected_components(similar)), BLOCK).select("doc_id", "unit"))
     links = maybe_in(rows, "doc_id", units).join(units, "doc_id").repartition("unit").sortWithinPartitions("unit").mapInArrow(
         _link(size, percent), "a long, b long")
     components = stored(connected_components(links.union(copies).withColumn("part", F.lit(0))))

@@ -9,6 +9,7 @@ import pytest
 from inkmeans.llm import near_copies
 from inkmeans.llm.components import connected_components
 from inkmeans.llm.overlap_search import link_sets
+from inkmeans.llm.sketches import group_similar, sketch_sets
 from rows import documents, no_documents, odd_documents
 
 
@@ -149,3 +150,36 @@ def test_long_unrelated_texts_share_no_key():
         first = np.cumsum([0, *map(len, sets)])
         _, keys = near_copies.class_keys(np.concatenate(sets), first, 80)
         assert len(np.unique(keys)) == len(keys)
+
+
+def test_sketches_rule_out_texts_connected_by_chance():
+    draw = np.random.default_rng(6)
+    for percent, n in ((80, 60), (85, 300), (85, 6000)):
+        base = np.unique(draw.integers(0, 1 << 63, n, dtype=np.uint64))
+        # As many changes as the threshold allows, by removal and by exchange, then sets that share a third only.
+        drop, swap = len(base) * (100 - percent) // 100, len(base) * (100 - percent) // (100 + percent)
+        sets = [base, base[drop:], np.append(base[swap:], draw.integers(0, 1 << 63, swap, dtype=np.uint64))]
+        sets += [np.append(base[: n // 3], draw.integers(0, 1 << 63, n - n // 3, dtype=np.uint64)) for _ in range(90)]
+        first = np.cumsum([0, *map(len, sets)])
+        sketches = sketch_sets(np.concatenate(sets), first)
+        labels = group_similar(sketches, np.diff(first), np.zeros(len(sets), np.int32), percent)
+        assert labels[:3].tolist() == [0, 0, 0]
+        assert len(set(labels.tolist())) > 80
+        # Sets of one side are not compared with each other.
+        sides = np.array([0, 1, 1, *[0] * 90])
+        assert group_similar(sketches, np.diff(first), sides, percent)[:3].tolist() == [0, 0, 0]
+        assert group_similar(sketches.slice(1, 3), np.diff(first)[1:4], sides[1:4], percent).tolist() == [0, 1, 2]
+
+
+def test_whole_texts_are_not_copied_for_each_block_of_chance_candidates(spark, monkeypatch):
+    # Made-up words. All texts hold one common passage, which connects many through keys; none are alike.
+    monkeypatch.setattr(near_copies, "BLOCK", 20)
+    searched = []
+    units = near_copies._units
+    monkeypatch.setattr(near_copies, "_units", lambda sets, block: searched.append((block, units(sets, block))) or searched[-1][1])
+    common = " ".join(f"common{i}" for i in range(12))
+    docs = [(i, f"{common} " + " ".join(f"w{i}x{j}" for j in range(14))) for i in range(400)]
+    found = near_copies.group_near_copies(spark.createDataFrame(docs, "doc_id long, text string"), size=4, percent=60)
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(i, i) for i, _ in docs}
+    (_, before), (block, after) = searched
+    assert block == 20 and before.count() > 200 and after.count() < before.count() / 4
