@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkmeans.functions.arrays import from_matrix, to_matrix
+from inkmeans.functions.arrays import from_matrix, in_slices, to_matrix
 from inkmeans.functions.linalg import exact_sq_dist, nearest, one_hot, silhouette_rows, sq_norms
 from inkmeans.operators.kmeans import _PARTIAL_SCHEMA, Fit, _collect_stats
 
@@ -21,7 +21,7 @@ Periods = dict  # name of a fit -> (first, last) period whose rows it sees
 
 def _parts(batches, names: list, periods: Periods, period_col: str, features: str, dim: int):
     """(number of the fit, its rows, their squared norms) for every batch and fit with rows in it."""
-    for batch in batches:
+    for batch in in_slices(batches):
         when = batch.column(period_col).to_numpy()
         x = to_matrix(batch.column(features), dim)
         norms = sq_norms(x)

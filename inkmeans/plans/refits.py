@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkmeans import DIM
+from inkmeans.functions.arrays import to_matrix
 from inkmeans.functions.timeparts import utc_month_start
 from inkmeans.operators.kmeans import lloyd
 from inkmeans.operators.period_fits import score_within, silhouettes_within, stats_within
@@ -43,7 +44,7 @@ def backtest(images: DataFrame) -> DataFrame:
         for m, n in n_new.items():
             total += n
             n_total[m] = total
-            rows = np.array([r.features for r in first if r.month <= m][:max(K_RANGE)])
+            rows = to_matrix(pa.array([r.features for r in first if r.month <= m][:max(K_RANGE)]), DIM)
             starts |= {(m, k): rows[:k] for k in K_RANGE if k <= total}
         seen = {name: (min(n_new), name[0]) for name in starts}
         fits = lloyd(points, starts, DIM, MAX_ROUNDS, measure=stats_within(seen, "month")) if starts else {}
