@@ -25,7 +25,7 @@ def backtest_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     A month's model is the best first-k fit of all images scanned by its end.
     ``previous_silhouette`` falling well below ``own_silhouette`` tells that the model in use needs refitting.
     """
-    return backtest(train_subset(spark, tables_dir, SET_A))
+    return backtest(train_subset(spark, tables_dir, SET_A, packed=True))
 
 
 def backtest(images: DataFrame) -> DataFrame:

@@ -1,11 +1,16 @@
 """Curation, exploration, line parsing and duplicate jobs against their DuckDB statements."""
 
+import datetime
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from inkmeans.functions.arrays import to_matrix
+from inkmeans.operators.curate import curate_images, labelled_images
 from inkmeans.plans import duplicates, explore, lines
 from inkmeans.plans.common import curated_images
+from inkmeans.sources.tables import DIGIT_SCHEMA
 from sql_compare import assert_same
 
 EXPLORE_JOBS = [
@@ -108,3 +113,21 @@ def test_long_lines_parse_or_are_quarantined(spark):
     lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
     status = {r["line_no"]: r["status"] for r in classify_lines(lines).collect()}
     assert status == {1: "parsed", 2: "quarantined", 3: "quarantined"}
+
+
+def test_images_of_some_classes_follow_their_latest_label(spark):
+    def delivery(image_id, label, day, value, size=784):
+        return image_id, label, (size, [3], [value]), None, "made-up", None, datetime.datetime(2024, 1, day)
+
+    delivered = spark.createDataFrame([
+        delivery(1, 1.0, 1, 10.0), delivery(1, 5.0, 2, 11.0),  # corrected to another class
+        delivery(2, 5.0, 1, 12.0), delivery(2, 1.0, 2, 13.0),  # corrected to this class
+        delivery(3, 1.0, 1, 14.0, size=9), delivery(4, 1.0, 1, 0.5), delivery(5, None, 1, 15.0), delivery(6, 1.5, 1, 16.0),
+    ], DIGIT_SCHEMA).withColumn("split", F.lit("train"))
+    plain = labelled_images(delivered, [1]).orderBy("image_id").toArrow()
+    packed = labelled_images(delivered, [1], packed=True).orderBy("image_id").toArrow()
+    assert plain.column("image_id").to_pylist() == [2, 4]
+    assert plain == curate_images(delivered, labels=[1])[0].orderBy("image_id").toArrow()
+    assert packed.drop(["features"]) == plain.drop(["features"])
+    assert to_matrix(packed.column("features"), 784)[:, 3].tolist() == [13.0, 0.5]
+    assert [len(v) for v in packed.column("features").to_pylist()] == [784, 784 * 4]
