@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import plain_impl as R
-from inkmeans.operators.kmeans import assign_rows, fit_first_k, fit_mllib, lloyd
+from inkmeans.operators.kmeans import assign_rows, cluster_stats, fit_first_k, fit_mllib, lloyd
 from inkmeans.operators.silhouette import group_silhouette, group_row_silhouettes, group_stats
 from inkmeans.plans.common import best_k
 
@@ -144,3 +144,20 @@ def test_labels_do_not_change_fits(spark):
     a = fit_first_k(df, [3], ["image_id"], 2)[3].centres
     b = fit_first_k(relabelled, [3], ["image_id"], 2)[3].centres
     assert np.array_equal(a, b)
+
+
+def test_only_fits_that_stand_still_are_compared_with_the_round_before(spark):
+    x = np.random.default_rng(3).integers(0, 50, (400, 3)).astype(float)
+    df = spark.createDataFrame([(row.tolist(),) for row in x], "features array<double>")
+    compared = []
+
+    def measure(points, centres, dim, features, previous=None):
+        compared.append(len(previous or {}))
+        return cluster_stats(points, centres, dim, features, previous)
+
+    fit = lloyd(df, {4: x[:4]}, 3, None, measure=measure)[4]
+    assert fit.rounds > 3 and compared == [0] * (fit.rounds + 1) + [1]
+    away = ((x[:, None] - fit.centres) ** 2).sum(axis=2)
+    own = away.argmin(axis=1)
+    assert np.allclose(fit.centres, [x[own == j].mean(axis=0) for j in range(4)])
+    assert fit.stats.cost == pytest.approx(away.min(axis=1).sum())
