@@ -15,7 +15,8 @@ from inkmeans.llm.components import join_sets
 from inkmeans.llm.words import mix, text_bytes
 
 # Sketches have a power of two of bits between these, so that a longer one can be folded to the length of a shorter.
-LEAST_BITS, MOST_BITS = 128, 4096
+# With 128 bits, one in 40,000 pairs of unrelated sets of 180 elements passes, which connects most of a large corpus.
+LEAST_BITS, MOST_BITS = 256, 4096
 # Sketches compared with all others at once.
 ROWS = 64
 

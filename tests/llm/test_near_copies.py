@@ -171,6 +171,14 @@ def test_sketches_rule_out_texts_connected_by_chance():
         assert group_similar(sketches.slice(1, 3), np.diff(first)[1:4], sides[1:4], percent).tolist() == [0, 1, 2]
 
 
+def test_sketches_of_short_unrelated_texts_hardly_ever_agree():
+    # Random numbers in place of n-grams. Eight million pairs, as agreements by chance grow with the square of the corpus.
+    n, size = 4000, 180
+    sets = np.random.default_rng(7).integers(0, 1 << 63, n * size, dtype=np.uint64)
+    labels = group_similar(sketch_sets(sets, np.arange(n + 1) * size), np.full(n, size), np.zeros(n, np.int32), 80)
+    assert len(np.unique(labels)) == n
+
+
 def test_whole_texts_are_not_copied_for_each_block_of_chance_candidates(spark, monkeypatch):
     # Made-up words. All texts hold one common passage, which connects many through keys; none are alike.
     monkeypatch.setattr(near_copies, "BLOCK", 20)
